@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from aerolake.plans import fact_jobs, report_jobs
+from aerolake.plans import fact_jobs, quality_jobs, report_jobs
 from aerolake.sql_checks import load_sql_checks
 from tests.compare import assert_same_rows
 
@@ -33,6 +33,13 @@ JOBS = {
     "diversion_report_by_airport": report_jobs.diversion_report_by_airport,
     "delay_cause_minutes_by_month": report_jobs.delay_cause_minutes_by_month,
     "delay_cause_share_by_carrier": report_jobs.delay_cause_share_by_carrier,
+    "conflicting_flight_records": quality_jobs.conflicting_flight_records,
+    "delay_cause_sum_mismatch": quality_jobs.delay_cause_sum_mismatch,
+    "orphan_code_report": quality_jobs.orphan_code_report,
+    "route_distance_conflicts": quality_jobs.route_distance_conflicts,
+    "lookup_duplicate_key_report": quality_jobs.lookup_duplicate_key_report,
+    "manufacturer_name_variants": quality_jobs.manufacturer_name_variants,
+    "flights_quality_profile": quality_jobs.flights_quality_profile,
 }
 
 CHECKS = load_sql_checks()
