@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from aerolake.plans import fact_jobs, quality_jobs, report_jobs
+from aerolake.plans import analysis_jobs, fact_jobs, quality_jobs, report_jobs
 from aerolake.sql_checks import load_sql_checks
 from tests.compare import assert_same_rows
 
@@ -40,6 +40,14 @@ JOBS = {
     "lookup_duplicate_key_report": quality_jobs.lookup_duplicate_key_report,
     "manufacturer_name_variants": quality_jobs.manufacturer_name_variants,
     "flights_quality_profile": quality_jobs.flights_quality_profile,
+    "busiest_airports_rank_by_year": analysis_jobs.busiest_airports_rank_by_year,
+    "airport_rolling_delay_3m": analysis_jobs.airport_rolling_delay_3m,
+    "monthly_delay_year_over_year": analysis_jobs.monthly_delay_year_over_year,
+    "carrier_on_time_rank_by_year": analysis_jobs.carrier_on_time_rank_by_year,
+    "routes_added_dropped_by_year": analysis_jobs.routes_added_dropped_by_year,
+    "exact_delay_quantiles_by_carrier": analysis_jobs.exact_delay_quantiles_by_carrier,
+    "airport_disruption_episodes": analysis_jobs.airport_disruption_episodes,
+    "hub_connection_pairs": analysis_jobs.hub_connection_pairs,
 }
 
 CHECKS = load_sql_checks()
