@@ -1,21 +1,59 @@
 """Rebuild only the fact months that reloaded years cover.
 
 A flight's month lies in its own Year, so the months of the reloaded years
-hold only rows of those years and can be replaced wholesale with dynamic
-partition overwrite; every other month partition is left untouched.  Rows
-with no date share one NULL-month partition across all years, so that
-partition is rebuilt from every dateless row of the reloaded lake.
-Running it twice gives the same table.
+hold only rows of those years and can be replaced wholesale; every other
+month partition is left untouched.  Months that received rows are replaced
+with dynamic partition overwrite.  Months of those years that have no rows
+any more are emptied through the catalog with a static-partition
+``INSERT OVERWRITE`` of no rows, so Spark's table semantics clear them.
+Rows with no date share one NULL-month partition across all years; it is
+rebuilt from every dateless row of the reloaded lake.  Running it twice gives
+the same table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.operators.fact import build_fact
 from aerolake.operators.staging import stage_flights
-from aerolake.plans.fact_store import overwrite_fact_months, read_fact
+from aerolake.plans.fact_store import FACT_SCHEMA, overwrite_fact_months, read_fact
+from aerolake.schemas import FACT_COLUMNS, FACT_PARTITION_COLUMN
+
+
+def _register(spark: SparkSession, fact_path: str) -> str:
+    name = f"fact_refresh_{uuid.uuid4().hex[:12]}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
+    spark.sql(
+        f"CREATE TABLE {name} ({cols}) USING parquet "
+        f"PARTITIONED BY ({FACT_PARTITION_COLUMN}) LOCATION '{fact_path}'"
+    )
+    spark.catalog.recoverPartitions(name)
+    return name
+
+
+def _empty_months(spark: SparkSession, fact_path: str, months: list[dt.date]) -> None:
+    """Empty the given month partitions of the stored fact."""
+    if not months:
+        return
+    table = _register(spark, fact_path)
+    empty = f"{table}_rows"
+    spark.createDataFrame([], FACT_SCHEMA).select(*FACT_COLUMNS).createOrReplaceTempView(empty)
+    select = ", ".join(f"`{c}`" for c in FACT_COLUMNS)
+    try:
+        for m in months:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION ({FACT_PARTITION_COLUMN} = DATE'{m.isoformat()}') "
+                f"SELECT {select} FROM {empty}"
+            )
+    finally:
+        spark.catalog.dropTempView(empty)
+        # An external table: dropping it removes only the catalog entry.
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def refresh_fact_years(
@@ -31,5 +69,15 @@ def refresh_fact_years(
     """Replace the fact months of years first_year..last_year from the lake."""
     staged = stage_flights(lake)
     touched = staged.where(F.col("Year").between(first_year, last_year) | F.col("Date").isNull())
-    overwrite_fact_months(build_fact(touched, airports, carriers, planes), fact_path)
+    fact_rows = build_fact(touched, airports, carriers, planes)
+    overwrite_fact_months(fact_rows, fact_path)
+    filled = {
+        r[0]
+        for r in staged.where(F.col("Year").between(first_year, last_year))
+        .select(F.trunc("Date", "month"))
+        .distinct()
+        .collect()
+    }
+    every = [dt.date(y, m, 1) for y in range(first_year, last_year + 1) for m in range(1, 13)]
+    _empty_months(spark, fact_path, [m for m in every if m not in filled])
     return read_fact(spark, fact_path)

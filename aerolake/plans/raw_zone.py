@@ -23,8 +23,16 @@ RAW_SCHEMA = T.StructType(
     + [T.StructField("file_year", T.LongType())]
 )
 
-# CSV dialect of the raw zone: RFC 4180 quoting (a quote inside a value is doubled).
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "emptyValue": '""'}
+# CSV dialect of the raw zone: RFC 4180 quoting (a quote inside a value is
+# doubled) and no trimming, so values keep their surrounding spaces.
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def raw_rows(lines: DataFrame) -> DataFrame:
