@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from aerolake.plans import analysis_jobs, fact_jobs, ingest_jobs, quality_jobs, report_jobs
+from aerolake.plans import analysis_jobs, fact_jobs, ingest_jobs, network_jobs, quality_jobs, report_jobs
 from aerolake.sql_checks import load_sql_checks
 from tests.compare import assert_same_rows
 
@@ -66,6 +66,8 @@ JOBS = {
     "load_lookup_tables": ingest_jobs.load_lookup_tables,
     "load_flights_table": ingest_jobs.load_flights_table,
     "redelivery_diff": ingest_jobs.redelivery_diff,
+    "hub_hop_distance": network_jobs.hub_hop_distance,
+    "route_network_components": network_jobs.route_network_components,
 }
 
 CHECKS = load_sql_checks()
