@@ -9,62 +9,77 @@ from aerolake.sources.tables import read_flights
 
 
 def top_delayed_routes_by_month(spark: SparkSession, tables_dir: str, k: int = 10, min_legs: int = 20) -> DataFrame:
+    """Per month, the routes with the worst mean arrival delay (enough flights only)."""
     return sequences.top_delayed_routes(read_flights(spark, tables_dir), k, min_legs)
 
 
 def busiest_airports_rank_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty busiest origin airports of each year, ties sharing a rank."""
     return sequences.busiest_airports(read_flights(spark, tables_dir))
 
 
 def airport_rolling_delay_3m(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three-month rolling mean arrival delay per origin airport."""
     return sequences.rolling_arrival_delay(read_flights(spark, tables_dir))
 
 
 def monthly_delay_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's delay rate beside the same month a year earlier."""
     return sequences.delay_rate_year_over_year(read_flights(spark, tables_dir))
 
 
 def carrier_on_time_rank_by_year(spark: SparkSession, tables_dir: str, min_legs: int = 100) -> DataFrame:
+    """Carriers ranked by on-time rate per year (enough flights only)."""
     return sequences.carrier_on_time_rank(read_flights(spark, tables_dir), min_legs)
 
 
 def routes_added_dropped_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directed routes that start or stop being flown from one year to the next."""
     return sequences.route_changes(read_flights(spark, tables_dir))
 
 
 def tail_rotation_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per aircraft-day: legs, breaks in the chain of airports, first and last airport."""
     return sequences.tail_rotation(read_flights(spark, tables_dir))
 
 
 def late_aircraft_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft-days where lateness carried over two or more consecutive legs."""
     return sequences.late_chains(read_flights(spark, tables_dir))
 
 
 def airport_disruption_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive days on which an airport cancelled many departures."""
     return sequences.disruption_episodes(read_flights(spark, tables_dir))
 
 
 def anomalous_airport_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport-days whose mean arrival delay lies far outside the airport's usual range."""
     return sequences.anomalous_days(read_flights(spark, tables_dir))
 
 
 def hub_connection_pairs(spark: SparkSession, tables_dir: str, hub: str | None = None) -> DataFrame:
+    """Connecting itineraries through the hub per day, and those put at risk by delays."""
     return sequences.hub_connections(read_flights(spark, tables_dir), hub)
 
 
 def approx_distinct_tails_by_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of distinct aircraft per carrier and year."""
     return sketches.approx_distinct_tails(read_flights(spark, tables_dir))
 
 
 def approx_delay_quantiles_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile arrival delay per airport."""
     return sketches.approx_delay_quantiles(read_flights(spark, tables_dir))
 
 
 def exact_delay_quantiles_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile delay per carrier-year."""
     return sketches.exact_delay_quantiles(read_flights(spark, tables_dir))
 
 
 def stratified_flight_sample(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
+    """A reproducible 1% sample of flights, every year and carrier in proportion."""
     return sketches.bernoulli_sample(read_flights(spark, tables_dir), fraction, seed)

@@ -51,26 +51,32 @@ def build_flight_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flight_delay_flags(spark: SparkSession, tables_dir: str, threshold: float = 15) -> DataFrame:
+    """Each fact row with its delayed flag (not cancelled, 15+ minutes late)."""
     return reports.flight_delay_flags(fact_plan(spark, tables_dir), threshold)
 
 
 def monthly_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly flights, cancellations, diversions, delays and mean delays over the fact."""
     return reports.monthly_delay_report(fact_plan(spark, tables_dir))
 
 
 def origin_airport_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay report per origin airport with name and coordinates, over the fact."""
     return reports.origin_airport_delay_report(fact_plan(spark, tables_dir))
 
 
 def origin_city_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay report per origin city, the dashboard's spatial grain."""
     return reports.origin_city_delay_report(fact_plan(spark, tables_dir))
 
 
 def city_pair_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay report per origin and destination city pair, over the fact."""
     return reports.city_pair_delay_report(fact_plan(spark, tables_dir))
 
 
 def aircraft_type_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay report per aircraft manufacturer and engine type, over the fact."""
     return reports.aircraft_type_delay_report(fact_plan(spark, tables_dir))
 
 

@@ -51,18 +51,22 @@ def raw_csv_zone_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_file_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery: header validity, column order, data lines and malformed lines."""
     return landing_checks.header_check(_landed(spark, tables_dir))
 
 
 def late_rows_by_landing_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows in each delivered yearly file that belong to another year."""
     return landing_checks.late_rows_by_file(_landed(spark, tables_dir))
 
 
 def redelivery_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines a redelivery added or removed compared with the delivery before."""
     return landing_checks.redelivery_diff(_landed(spark, tables_dir))
 
 
 def manifest_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every file entry of every manifest version with position and identifiers."""
     return manifest.file_index(read_table(spark, tables_dir, "dataset_versions"))
 
 
@@ -74,11 +78,13 @@ def resolve_year_file_sources(
     version_id: int | None = None,
     base_url: str = DEFAULT_BASE_URL,
 ) -> DataFrame:
+    """Resolve each requested yearly and lookup file to its manifest entry and names."""
     versions = read_table(spark, tables_dir, "dataset_versions")
     return manifest.resolve_sources(spark, versions, base_url, first_year, last_year, version_id)
 
 
 def manifest_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years in the latest released manifest against years present in flights."""
     return manifest.load_reconciliation(
         read_table(spark, tables_dir, "dataset_versions"), read_flights(spark, tables_dir)
     )

@@ -19,10 +19,12 @@ def flight_duplicate_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conflicting_flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight identities recorded with two or more different rows."""
     return quality.conflicting_records(read_flights(spark, tables_dir))
 
 
 def flights_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per year and column."""
     return quality.null_profile(read_flights(spark, tables_dir))
 
 
@@ -38,6 +40,7 @@ def flights_validation_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes used by flights that their lookup lacks, with flight counts."""
     return quality.orphan_codes(
         read_flights(spark, tables_dir),
         read_airports(spark, tables_dir),
@@ -47,26 +50,32 @@ def orphan_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup keys present in several rows, which would multiply fact rows."""
     return quality.duplicate_lookup_keys(
         {n: read_lookup(spark, tables_dir, n) for n in ["airports", "carriers", "plane_data"]}
     )
 
 
 def route_distance_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes whose recorded distance differs between flights."""
     return quality.route_distance_conflicts(read_flights(spark, tables_dir))
 
 
 def distance_vs_coordinates_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded route distances against great-circle distances of the airports."""
     return quality.distance_vs_coordinates(read_flights(spark, tables_dir), read_airports(spark, tables_dir))
 
 
 def flights_before_plane_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft flown before the issue date of their registry row."""
     return quality.flights_before_registration(read_flights(spark, tables_dir), read_planes(spark, tables_dir))
 
 
 def delay_cause_sum_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose five cause minutes do not add up to the arrival delay."""
     return quality.cause_sum_mismatch(read_flights(spark, tables_dir))
 
 
 def manufacturer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manufacturer names spelled several ways (case or outer spaces)."""
     return quality.manufacturer_variants(read_planes(spark, tables_dir))
