@@ -194,15 +194,21 @@ def flights_before_registration(flights: DataFrame, planes: DataFrame) -> DataFr
         .where(F.col("TailNum").isNotNull() & F.col("issue_date").isNotNull())
         .distinct()
     )
-    dated = flights.where(F.col("TailNum").isNotNull()).select(
-        "TailNum", safe_flight_date().alias("date")
-    ).where(F.col("date").isNotNull())
-    joined = dated.join(_small(registry), "TailNum")
+    # Flights per aircraft-day first: the join then sees at most one row per
+    # tail and day, however many legs a junk tail number carries.
+    daily = (
+        flights.where(F.col("TailNum").isNotNull())
+        .select("TailNum", safe_flight_date().alias("date"))
+        .where(F.col("date").isNotNull())
+        .groupBy("TailNum", "date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    joined = daily.join(_small(registry), "TailNum")
     return (
         joined.where(F.col("date") < F.col("issue_date"))
         .groupBy("TailNum", "issue_date")
         .agg(
-            F.count(F.lit(1)).alias("early_flights"),
+            F.sum("n").cast("bigint").alias("early_flights"),
             F.min("date").alias("first_flight"),
             F.max("date").alias("last_flight"),
         )
