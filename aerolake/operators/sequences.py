@@ -138,31 +138,24 @@ def route_changes(flights: DataFrame) -> DataFrame:
 def _tail_day_legs(flights: DataFrame) -> DataFrame:
     """Distinct operated legs per aircraft-day, one row per scheduled departure.
 
-    Exact repeats count once.  Aircraft-days where two different legs share
-    a scheduled departure are dropped (their order is unknown).  One
-    aggregation per (tail, day, departure) keeps the smallest and largest
-    whole row: they are equal exactly when all rows there are copies of one
-    leg, so no separate de-duplication shuffle is needed, and partial
-    aggregation collapses repeats before any shuffle.  Rows per aircraft-day
-    are then bounded by distinct departure clocks.
+    Exact repeats count once (the de-duplication aggregates map-side, so a
+    row repeated many times collapses before the shuffle).  Aircraft-days
+    where two legs share a scheduled departure are dropped (their order is
+    unknown).  Rows per aircraft-day are then bounded by distinct departure
+    clocks, so the window below never holds an unbounded group.
     """
-    row = F.struct(*[F.col(c) for c in FLIGHT_COLUMNS])
-    legs = (
-        flights.where(not_cancelled() & F.col("TailNum").isNotNull())
-        .withColumn("date", safe_flight_date())
-        .where(F.col("date").isNotNull())
-        .groupBy("TailNum", "date", "CRSDepTime")
-        .agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-        .select(
-            "TailNum", "date", "CRSDepTime",
-            (~F.col("lo").eqNullSafe(F.col("hi"))).alias("two_legs"),
-            F.col("lo.Origin").alias("Origin"),
-            F.col("lo.Dest").alias("Dest"),
-            F.col("lo.ArrDelay").alias("ArrDelay"),
-        )
+    distinct = flights.where(not_cancelled() & F.col("TailNum").isNotNull()).select(
+        *FLIGHT_COLUMNS
+    ).distinct()
+    dated = distinct.withColumn("date", safe_flight_date()).where(F.col("date").isNotNull())
+    legs = dated.groupBy("TailNum", "date", "CRSDepTime").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first("Origin").alias("Origin"),
+        F.first("Dest").alias("Dest"),
+        F.first("ArrDelay").alias("ArrDelay"),
     )
     day = Window.partitionBy("TailNum", "date")
-    return legs.withColumn("clash", F.max("two_legs").over(day)).where(~F.col("clash"))
+    return legs.withColumn("clash", F.max("n").over(day) > 1).where(~F.col("clash"))
 
 
 def tail_rotation(flights: DataFrame) -> DataFrame:
