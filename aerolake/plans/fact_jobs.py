@@ -31,6 +31,18 @@ def fact_plan(spark: SparkSession, tables_dir: str, flights: DataFrame | None =
     )
 
 
+def fact_plan_from_catalog(spark: SparkSession, database: str) -> DataFrame:
+    """The fact as a lazy plan over catalog tables flights, airports, carriers, plane_data."""
+    from aerolake.sources.tables import typed_flights
+
+    return build_fact(
+        stage_flights(typed_flights(spark.table(f"{database}.flights"))),
+        spark.table(f"{database}.airports"),
+        spark.table(f"{database}.carriers"),
+        spark.table(f"{database}.plane_data"),
+    )
+
+
 def staged_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staging view over the flights table."""
     return register_staging_view(read_flights(spark, tables_dir))

@@ -20,9 +20,15 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
 def register_external_table(
     spark: SparkSession, name: str, path: str, source: str = "parquet"
 ) -> DataFrame:
-    """Expose the files under ``path`` as a table, with the schema detected from them."""
+    """Expose the files under ``path`` as a table, with the schema detected from them.
+
+    A partitioned folder (such as the lake's ``Year=...`` folders) is
+    registered with its partitions recovered, so the table sees every file.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source=source)
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 

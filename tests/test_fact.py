@@ -113,3 +113,13 @@ def test_stored_layout_and_pruning(spark, small_dir):
         (F.col("origin_airport_city") == city) & F.col("date").between(dt.date(1995, 1, 1), dt.date(1999, 12, 31))
     )
     assert Counter(tuple(r) for r in sliced.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_fact_from_catalog_tables(spark, small_dir):
+    from aerolake.plans import ingest_jobs
+
+    ingest_jobs.load_lookup_tables(spark, small_dir)
+    ingest_jobs.load_flights_table(spark, small_dir)
+    from_catalog = fact_jobs.fact_plan_from_catalog(spark, ingest_jobs.WAREHOUSE_DB)
+    from_folder = fact_jobs.fact_plan(spark, small_dir)
+    assert Counter(map(tuple, from_catalog.collect())) == Counter(map(tuple, from_folder.collect()))

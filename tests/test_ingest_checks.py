@@ -117,3 +117,16 @@ def test_late_rows(spark, odd_dir):
             want[(r["file_name"], r["Year"])] += 1
     got = {(r["file_name"], r["row_year"]): r["rows"] for r in landing_checks.late_rows_by_file(lines).collect()}
     assert got == dict(want) and got
+
+
+def test_external_table_over_partitioned_lake(spark, small_dir):
+    from aerolake.plans import lake, warehouse
+    from aerolake.sources.tables import read_flights
+
+    run = new_run_dir(spark, "external_test")
+    flights = read_flights(spark, small_dir)
+    lake.write_flight_lake(flights, f"{run}/lake")
+    warehouse.ensure_database(spark, "aerolake_external_test", f"{run}/db")
+    table = warehouse.register_external_table(spark, "aerolake_external_test.lake", f"{run}/lake")
+    loaded = warehouse.load_flights_clustered(table, "aerolake_external_test.flights", f"{run}/flights")
+    assert Counter(map(tuple, loaded.collect())) == Counter(map(tuple, flights.collect()))
