@@ -352,3 +352,61 @@ def delay_cause_share_by_carrier(flights: DataFrame) -> DataFrame:
         for c, n in zip(CAUSE_COLUMNS, names)
     ]
     return agg.select("UniqueCarrier", "total_minutes", *shares)
+
+
+def schedule_padding_by_route(flights: DataFrame) -> DataFrame:
+    """Scheduled against actual block time per directed route and year.
+
+    Over flights that operated and arrived with both durations recorded:
+    mean scheduled and actual elapsed minutes, their mean difference (the
+    padding airlines build into schedules) and the share arriving early.
+    """
+    arrived = flights.where(
+        not_cancelled()
+        & ~F.coalesce(F.col("Diverted") == 1, F.lit(False))
+        & F.col("CRSElapsedTime").isNotNull()
+        & F.col("ActualElapsedTime").isNotNull()
+    )
+    return arrived.groupBy("Origin", "Dest", "Year").agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.avg("CRSElapsedTime").alias("avg_scheduled_minutes"),
+        F.avg("ActualElapsedTime").alias("avg_actual_minutes"),
+        F.avg(F.col("CRSElapsedTime") - F.col("ActualElapsedTime")).alias("avg_padding_minutes"),
+        (F.count_if(F.col("ArrDelay") < 0) / F.count(F.lit(1))).alias("early_share"),
+    )
+
+
+def carrier_route_share_shift(flights: DataFrame) -> DataFrame:
+    """Each carrier's share of a directed route's flown legs, against the year before.
+
+    Over legs not cancelled; a NULL carrier is its own group.  prior_share
+    is NULL when the carrier did not fly the route the year before, and
+    change is NULL then as well.
+    """
+    legs = (
+        flights.where(not_cancelled())
+        .groupBy("Origin", "Dest", "Year", "UniqueCarrier")
+        .agg(F.count(F.lit(1)).alias("legs"))
+    )
+    # One window partition per route-year holds one row per carrier.
+    route_total = F.sum("legs").over(Window.partitionBy("Origin", "Dest", "Year"))
+    shares = legs.select("Origin", "Dest", "Year", "UniqueCarrier", "legs",
+                         (F.col("legs") / route_total).alias("share"))
+    prior = shares.select(
+        F.col("Origin").alias("p_origin"),
+        F.col("Dest").alias("p_dest"),
+        (F.col("Year") + 1).alias("p_year"),
+        F.col("UniqueCarrier").alias("p_carrier"),
+        F.col("share").alias("prior_share"),
+    )
+    keys = (
+        F.col("Origin").eqNullSafe(F.col("p_origin"))
+        & F.col("Dest").eqNullSafe(F.col("p_dest"))
+        & (F.col("Year") == F.col("p_year"))
+        & F.col("UniqueCarrier").eqNullSafe(F.col("p_carrier"))
+    )
+    joined = shares.join(prior, keys, "left")
+    return joined.select(
+        "Origin", "Dest", "Year", "UniqueCarrier", "legs", "share", "prior_share",
+        (F.col("share") - F.col("prior_share")).alias("change"),
+    )

@@ -101,3 +101,13 @@ def delay_cause_minutes_by_month(spark: SparkSession, tables_dir: str) -> DataFr
 def delay_cause_share_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each carrier's share of attributed delay minutes per cause."""
     return reports.delay_cause_share_by_carrier(read_flights(spark, tables_dir))
+
+
+def schedule_padding_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled against actual block minutes per route and year: how much padding schedules carry."""
+    return reports.schedule_padding_by_route(read_flights(spark, tables_dir))
+
+
+def carrier_route_share_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's share of a route's legs next to the year before, to follow competition."""
+    return reports.carrier_route_share_shift(read_flights(spark, tables_dir))

@@ -68,6 +68,8 @@ JOBS = {
     "redelivery_diff": ingest_jobs.redelivery_diff,
     "hub_hop_distance": network_jobs.hub_hop_distance,
     "route_network_components": network_jobs.route_network_components,
+    "schedule_padding_by_route": report_jobs.schedule_padding_by_route,
+    "carrier_route_share_shift": report_jobs.carrier_route_share_shift,
 }
 
 CHECKS = load_sql_checks()
