@@ -267,6 +267,34 @@ def busiest_origin(flights: DataFrame) -> str | None:
     return top[0]["Origin"] if top else None
 
 
+def _departure_index(outbound: DataFrame, keys: list[str], last_hour: int) -> DataFrame:
+    """Per key, an hour-by-hour index of scheduled departure minutes.
+
+    Entry h + 1 of ``idx`` holds, for hour h of the day (0..last_hour):
+    ``before``, the departures in earlier hours, and ``mins``, the count per
+    departure minute within hour h (only minutes with departures).  The hour
+    axis is dense but short; minutes are sparse, so the index is bounded by
+    the clock and usually much smaller.
+    """
+    per_minute = outbound.groupBy(*keys, "m").agg(F.count(F.lit(1)).alias("n"))
+    per_hour = per_minute.groupBy(*keys, F.floor(F.col("m") / 60).alias("h")).agg(
+        F.sum("n").alias("hn"), F.collect_list(F.struct("m", "n")).alias("mins")
+    )
+    axis = outbound.select(*keys).distinct().withColumn(
+        "h", F.explode(F.sequence(F.lit(0), F.lit(last_hour)).cast("array<bigint>"))
+    )
+    dense = axis.join(per_hour, [*keys, "h"], "left")
+    earlier = Window.partitionBy(*keys).orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
+    dense = dense.withColumn("before", F.coalesce(F.sum("hn").over(earlier), F.lit(0)).cast("bigint"))
+    entry = F.struct(
+        F.col("h"), F.col("before"),
+        F.coalesce(F.col("mins"), F.array().cast("array<struct<m:bigint,n:bigint>>")).alias("mins"),
+    )
+    return dense.groupBy(*keys).agg(
+        F.transform(F.sort_array(F.collect_list(entry)), lambda e: e.dropFields("h")).alias("idx")
+    )
+
+
 def hub_connections(
     flights: DataFrame, hub: str | None = None, min_gap: int = 45, max_gap: int = 180, buffer: int = 30
 ) -> DataFrame:
@@ -274,52 +302,71 @@ def hub_connections(
 
     A pair connects when the scheduled gap is ``min_gap`` to ``max_gap``
     minutes; it is at risk when the inbound arrival delay exceeds the gap
-    minus ``buffer``.  Pairs are counted, never listed: inbound legs are
-    grouped by (date, carrier, arrival minute, delay), each group is spread
-    over its window of departure minutes (a fixed 136 rows), and joined to the
-    count of outbound departures per (date, minute) and per (date, carrier,
-    minute).  The work grows with the legs, not with their pairs.
+    minus ``buffer``.  Pairs are counted, never listed: outbound departures
+    become an hour-by-hour index of departure minutes per day (and per day
+    and carrier), bounded by the clock; inbound legs are grouped by (day,
+    carrier, arrival minute, last at-risk minute) and each group reads its
+    counts as differences of three cumulative lookups.  The work grows with
+    legs and days, not with pairs.
     """
     if hub is None:
         hub = busiest_origin(flights)
     dated = flights.withColumn("date", safe_flight_date()).where(F.col("date").isNotNull())
+    arr_min = clock_minutes("CRSArrTime")
+    # Last departure minute at risk: gap < delay + buffer, i.e. m <= ceil(a + delay + buffer) - 1.
+    risk_last = F.least(
+        arr_min + max_gap, F.ceil(arr_min + fill_delay("ArrDelay") + buffer).cast("bigint") - 1
+    )
     inbound = (
         dated.where(
             (F.col("Dest") == hub)
             & not_cancelled()
             & ~F.coalesce(F.col("Diverted") == 1, F.lit(False))
+            & F.col("CRSArrTime").isNotNull()
         )
         .groupBy(
             "date",
             F.col("UniqueCarrier").alias("carrier"),
-            clock_minutes("CRSArrTime").alias("arr_min"),
-            fill_delay("ArrDelay").alias("delay"),
+            arr_min.alias("a"),
+            F.greatest(risk_last, arr_min + (min_gap - 1)).alias("u"),
         )
         .agg(F.count(F.lit(1)).alias("n_in"))
     )
-    windows = inbound.withColumn(
-        "m", F.explode(F.sequence(F.col("arr_min") + min_gap, F.col("arr_min") + max_gap))
-    ).withColumn("at_risk", (F.col("m") - F.col("arr_min")) < F.col("delay") + buffer)
-    outbound = dated.where((F.col("Origin") == hub) & not_cancelled()).select(
-        "date", F.col("UniqueCarrier").alias("carrier"), clock_minutes("CRSDepTime").alias("m")
-    )
-    out_all = outbound.groupBy("date", "m").agg(F.count(F.lit(1)).alias("n_out"))
-    out_carrier = (
-        outbound.where(F.col("carrier").isNotNull())
-        .groupBy("date", "carrier", "m")
-        .agg(F.count(F.lit(1)).alias("n_out"))
-    )
+    outbound = dated.where(
+        (F.col("Origin") == hub) & not_cancelled() & F.col("CRSDepTime").isNotNull()
+    ).select("date", F.col("UniqueCarrier").alias("carrier"), clock_minutes("CRSDepTime").alias("m"))
+    bounds = inbound.agg(F.max("a")).collect()[0][0]
+    top_out = outbound.agg(F.max("m")).collect()[0][0]
+    if bounds is None or top_out is None:
+        return flights.sparkSession.createDataFrame(
+            [], "date date, same_carrier boolean, pairs bigint, at_risk bigint"
+        )
+    last_hour = int(max(bounds + max_gap, top_out)) // 60
+
+    def at(minute):
+        # Departures at or before ``minute``: earlier hours plus this hour's
+        # minutes up to it (0 before the day starts).
+        hour = F.least(F.floor(minute / 60), F.lit(last_hour))
+        e = F.element_at(F.col("idx"), (hour + 1).cast("int"))
+        within = F.aggregate(
+            F.filter(e["mins"], lambda x: x["m"] <= minute), F.lit(0).cast("bigint"),
+            lambda acc, x: acc + x["n"],
+        )
+        return F.when(minute < 0, F.lit(0)).otherwise(e["before"] + within)
 
-    def totals(joined: DataFrame, prefix: str) -> DataFrame:
-        pairs = F.col("n_in") * F.col("n_out")
+    def counted(index: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+        joined = inbound.join(index, keys)
+        lo = at(F.col("a") + (min_gap - 1))
+        pairs = (at(F.col("a") + max_gap) - lo) * F.col("n_in")
+        risk = (at(F.col("u")) - lo) * F.col("n_in")
         return joined.groupBy("date").agg(
-            F.sum(pairs).alias(f"{prefix}_pairs"),
-            F.sum(F.when(F.col("at_risk"), pairs).otherwise(0)).alias(f"{prefix}_risk"),
+            F.sum(pairs).alias(f"{prefix}_pairs"), F.sum(risk).alias(f"{prefix}_risk")
         )
 
-    every = totals(windows.join(out_all, ["date", "m"]), "all")
-    same = totals(
-        windows.where(F.col("carrier").isNotNull()).join(out_carrier, ["date", "carrier", "m"]),
+    every = counted(_departure_index(outbound, ["date"], last_hour), ["date"], "all")
+    same = counted(
+        _departure_index(outbound.where(F.col("carrier").isNotNull()), ["date", "carrier"], last_hour),
+        ["date", "carrier"],
         "same",
     )
     day = every.join(same, "date", "left").fillna(0, ["same_pairs", "same_risk"])
