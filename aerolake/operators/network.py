@@ -59,6 +59,7 @@ def pagerank(
             "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
         )
     )
+    held = ranks
     for round_no in range(1, max_rounds + 1):
         dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).collect()[0][0] or 0.0
         incoming = (
@@ -77,6 +78,8 @@ def pagerank(
         )
         new = _maybe_cut(new, round_no)
         change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).collect()[0][0]
+        held.unpersist()
+        held = new
         ranks = new.drop("old")
         if change is None or change < tol:
             break
@@ -95,6 +98,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         .distinct()
     )
     labels = cut_lineage(graph_nodes(edges).select("node", F.col("node").alias("label")))
+    held = labels
     for round_no in range(1, max_rounds + 1):
         offered = (
             links.join(labels.select(F.col("node").alias("src"), "label"), "src")
@@ -108,6 +112,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         )
         new = _maybe_cut(new, round_no)
         moved = new.where(F.col("moved")).limit(1).count()
+        held.unpersist()
+        held = new
         labels = new.drop("moved")
         if moved == 0:
             break
