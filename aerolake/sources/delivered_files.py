@@ -44,7 +44,9 @@ def _header(spark: SparkSession, path: str, encoding: str) -> list[str]:
     return [str(v).strip() for v in first[0]]
 
 
-def read_flight_file(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+def read_flight_file(
+    spark: SparkSession, path: str, encoding: str = "ISO-8859-1", missing_tokens: list[str] | None = None
+) -> DataFrame:
     """One delivered yearly file: file_name, line, the 29 typed columns and reason."""
     names = _header(spark, path, encoding)
     lower = [n.lower() for n in names]
@@ -72,12 +74,16 @@ def read_flight_file(spark: SparkSession, path: str, encoding: str = "ISO-8859-1
         width_ok.alias("__width_ok"),
         *[F.when(width_ok, F.col(fields[pos[c]])).alias(f"__t_{c}") for c in FLIGHT_COLUMNS],
     )
-    return type_text_fields(text, ["file_name", "line"])
+    return type_text_fields(text, ["file_name", "line"], missing_tokens)
 
 
-def read_flight_files(spark: SparkSession, paths: list[str], encoding: str = "ISO-8859-1") -> DataFrame:
+def read_flight_files(
+    spark: SparkSession, paths: list[str], encoding: str = "ISO-8859-1", missing_tokens: list[str] | None = None
+) -> DataFrame:
     """Several delivered yearly files, each bound by its own header, as one DataFrame."""
-    return reduce(DataFrame.unionByName, [read_flight_file(spark, p, encoding) for p in paths])
+    return reduce(
+        DataFrame.unionByName, [read_flight_file(spark, p, encoding, missing_tokens) for p in paths]
+    )
 
 
 def read_lookup_file(spark: SparkSession, path: str, name: str) -> DataFrame:
