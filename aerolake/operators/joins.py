@@ -10,6 +10,8 @@ would otherwise all land in one task).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,13 @@ def fits_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> boo
     return lookup.limit(max_rows + 1).count() <= max_rows
 
 
+def fit_broadcast_all(lookups: list[DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> list[bool]:
+    """``fits_broadcast`` for several lookups at once, in one small job."""
+    parts = [df.limit(max_rows + 1).select(F.lit(i).alias("lookup")) for i, df in enumerate(lookups)]
+    counts = {r["lookup"]: r["count"] for r in reduce(DataFrame.union, parts).groupBy("lookup").count().collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(lookups))]
+
+
 def left_lookup_join(
     left: DataFrame,
     lookup: DataFrame,
