@@ -7,8 +7,8 @@ with dynamic partition overwrite.  Months of those years that have no rows
 any more are emptied through the catalog with a static-partition
 ``INSERT OVERWRITE`` of no rows, so Spark's table semantics clear them.
 Rows with no date share one NULL-month partition across all years; it is
-rebuilt from every dateless row of the reloaded lake.  Running it twice gives
-the same table.
+rebuilt from every dateless row of the reloaded lake, or emptied when none
+is left.  Running it twice gives the same table.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ def _register(spark: SparkSession, fact_path: str) -> str:
     return name
 
 
-def _empty_months(spark: SparkSession, fact_path: str, months: list[dt.date]) -> None:
-    """Empty the given month partitions of the stored fact."""
+def _empty_months(spark: SparkSession, fact_path: str, months: list[dt.date | None]) -> None:
+    """Empty the given month partitions of the stored fact (None: the NULL month)."""
     if not months:
         return
     table = _register(spark, fact_path)
@@ -46,8 +46,9 @@ def _empty_months(spark: SparkSession, fact_path: str, months: list[dt.date]) ->
     select = ", ".join(f"`{c}`" for c in FACT_COLUMNS)
     try:
         for m in months:
+            value = "NULL" if m is None else f"DATE'{m.isoformat()}'"
             spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION ({FACT_PARTITION_COLUMN} = DATE'{m.isoformat()}') "
+                f"INSERT OVERWRITE TABLE {table} PARTITION ({FACT_PARTITION_COLUMN} = {value}) "
                 f"SELECT {select} FROM {empty}"
             )
     finally:
@@ -79,5 +80,9 @@ def refresh_fact_years(
         .collect()
     }
     every = [dt.date(y, m, 1) for y in range(first_year, last_year + 1) for m in range(1, 13)]
-    _empty_months(spark, fact_path, [m for m in every if m not in filled])
+    vanished: list[dt.date | None] = [m for m in every if m not in filled]
+    if staged.where(F.col("Date").isNull()).limit(1).count() == 0:
+        # No dateless row is left anywhere: the shared NULL month must be empty too.
+        vanished.append(None)
+    _empty_months(spark, fact_path, vanished)
     return read_fact(spark, fact_path)
