@@ -57,7 +57,7 @@ def late_rows_by_file(lines: DataFrame) -> DataFrame:
     parsed = landing.parse_flight_lines(landing.latest_deliveries(lines))
     fy = landing.file_year(F.col("file_name"))
     # Counted inside the aggregation rather than filtered first: a filter on
-    # the verdict would be pushed into the parse and repeat it per column.
+    # the outcome would be pushed into the parse and repeat it per column.
     late = (
         (F.col("reason").isNull() | (F.col("reason") == "other_year"))
         & F.col("Year").isNotNull()

@@ -7,7 +7,7 @@ by name: a file whose header orders columns differently still lands every
 value in the right column (a multi-file CSV read would bind by position).
 Every field is read as text and typed by the same rules as the line parser
 (missing tokens, whole numbers, the file's year).  Rows whose width differs
-from the header are kept in the verdict as ``field_count`` rejects.
+from the header are kept in the outcome as ``field_count`` rejects.
 """
 
 from __future__ import annotations
