@@ -381,3 +381,29 @@ def hub_connections(
         (F.col("all_risk") - F.col("same_risk")).cast("bigint").alias("at_risk"),
     )
     return same_rows.unionByName(other_rows).where(F.col("pairs") > 0)
+
+
+def tail_utilization_gaps(flights: DataFrame) -> DataFrame:
+    """Idle days between an aircraft's flying days.
+
+    Over flights that operated with a tail number and a date: per aircraft,
+    its flying days, first and last day, and the longest and mean gap in
+    days between consecutive flying days (NULL with a single flying day).
+    Days are first reduced to one row per aircraft-day, so the window holds
+    at most one row per calendar day.
+    """
+    days = (
+        flights.where(not_cancelled() & F.col("TailNum").isNotNull())
+        .select("TailNum", safe_flight_date().alias("date"))
+        .where(F.col("date").isNotNull())
+        .distinct()
+    )
+    prev = F.lag("date").over(Window.partitionBy("TailNum").orderBy("date"))
+    gaps = days.withColumn("gap", F.datediff("date", prev))
+    return gaps.groupBy("TailNum").agg(
+        F.count(F.lit(1)).alias("flying_days"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.max("gap").cast("bigint").alias("max_gap_days"),
+        F.avg("gap").alias("avg_gap_days"),
+    )

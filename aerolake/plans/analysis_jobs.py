@@ -83,3 +83,8 @@ def stratified_flight_sample(
 ) -> DataFrame:
     """A reproducible 1% sample of flights, every year and carrier in proportion."""
     return sketches.bernoulli_sample(read_flights(spark, tables_dir), fraction, seed)
+
+
+def tail_utilization_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Idle days between each aircraft's flying days, to spot parked or misrecorded aircraft."""
+    return sequences.tail_utilization_gaps(read_flights(spark, tables_dir))

@@ -70,6 +70,7 @@ JOBS = {
     "route_network_components": network_jobs.route_network_components,
     "schedule_padding_by_route": report_jobs.schedule_padding_by_route,
     "carrier_route_share_shift": report_jobs.carrier_route_share_shift,
+    "tail_utilization_gaps": analysis_jobs.tail_utilization_gaps,
 }
 
 CHECKS = load_sql_checks()
