@@ -39,6 +39,7 @@ PLANNED_ONLY = [
     "late_aircraft_chains", "anomalous_airport_days", "exact_delay_quantiles_by_carrier",
     "approx_delay_quantiles_by_airport", "landing_file_header_check", "redelivery_diff",
     "manifest_file_index", "schedule_padding_by_route", "carrier_route_share_shift",
+    "tail_utilization_gaps", "hub_connection_pairs", "flights_before_plane_registration",
 ]
 
 
