@@ -32,47 +32,60 @@ END_OF_DOCUMENT = 2
 # What a cut costs, in tokens of padding.
 SENTENCE_CUT = 4
 INNER_CUT = 16
-# Longer stretches without a sentence's end may be cut inside, this often.
-LONGEST_STRETCH = 32
+# Sentences may be cut inside, at every so many tokens.
+INNER_STEP = 64
 BUFFER_TOKENS = 1 << 19
 CACHED_WORDS = 600_000
 LONG_TEXT = 1 << 20
+MARKS = b".,;:!?"
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of texts by a tokenizer that never joins words across white space.
 
     Such a tokenizer gives each word the same ids in every text, so words are
-    encoded once and looked up afterwards.
+    encoded once and looked up afterwards.  If it also lower-cases words and
+    splits off punctuation, as a test when it is loaded tells, plain words skip
+    the steps that prepare any other text.
     """
 
     def __init__(self, definition: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._ids: dict[bytes, bytes] = {}
+        self._model = self._tokenizer.model
+        self._plain = all(self._any_ids(f"Ab{m}") == self._word_ids("ab") + self._any_ids(m) for m in ["", *MARKS.decode()])
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
-        self.ends_sentence = np.zeros(max(vocabulary.values(), default=0) + END_OF_DOCUMENT + 1, bool)
+        self.ends_sentence = np.zeros(max([END_OF_DOCUMENT, *vocabulary.values()]) + 1, bool)
         for token, number in vocabulary.items():
-            self.ends_sentence[number] = token.removesuffix("</w>").strip(".!?") == "" and token != "</w>"
-
-    def _encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = list({w for w in words if w not in self._ids})
-        if new:
-            if len(self._ids) > CACHED_WORDS:
-                self._ids, new = {}, list(set(words))
-            for word, found in zip(new, self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                self._ids[word] = np.array(found.ids, np.uint32).tobytes()
-        return b"".join([self._ids[w] for w in words])
+            self.ends_sentence[number] = token != "</w>" and token.removesuffix("</w>").strip(".!?") == ""
+
+    def _any_ids(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids if text else [], np.uint32).tobytes()
+
+    def _word_ids(self, word: str) -> bytes:
+        return np.array([token.id for token in self._model.tokenize(word)], np.uint32).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        if self._plain and len(word) > 1 and word[-1] in MARKS and word[:-1].decode().isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        elif self._plain and word.isalpha():  # for bytes, letters are A-Z and a-z
+            ids = self._word_ids(word.decode()) if word.islower() else self[word.lower()]
+        else:
+            ids = self._any_ids(word.decode())
+        self[word] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         data, parts, at = text.encode(), [], 0
         while at < len(data):
             end = data.find(b" ", at + LONG_TEXT)
             end = len(data) if end < 0 else end
-            parts.append(self._encode(data[at:end]))
+            if len(self) > CACHED_WORDS:
+                self.clear()
+            parts.append(b"".join(map(self.__getitem__, data[at:end].split())))
             at = end
         return np.frombuffer(b"".join(parts), np.uint32)
 
@@ -85,12 +98,9 @@ def word_tokenizer(definition: str) -> WordTokenizer:
 
 def possible_cuts(ids: np.ndarray, document_ends: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions at which ``ids`` may be cut, and what each cut costs."""
-    ends = np.union1d(np.flatnonzero(ends_sentence[ids]) + 1, document_ends)
-    gaps = np.diff(ends, prepend=0)
-    inner = [np.arange(end - gap + LONGEST_STRETCH, end, LONGEST_STRETCH) for end, gap in zip(ends[gaps > LONGEST_STRETCH], gaps[gaps > LONGEST_STRETCH])]
-    cuts = np.union1d(ends, np.concatenate(inner)) if inner else ends
-    cost = np.full(len(cuts), INNER_CUT)
-    cost[np.searchsorted(cuts, ends)] = SENTENCE_CUT
+    inner = np.arange(INNER_STEP, len(ids), INNER_STEP)
+    cuts = np.unique(np.concatenate([inner, np.flatnonzero(ends_sentence[ids]) + 1, document_ends]))
+    cost = np.where(ends_sentence[ids[cuts - 1]], SENTENCE_CUT, INNER_CUT)
     cost[np.searchsorted(cuts, document_ends)] = 0
     return cuts, cost
 

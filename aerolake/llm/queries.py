@@ -8,11 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.llm.language_model import score_texts
+from aerolake.llm.licenses import scan_licenses
 from aerolake.llm.line_dedup import remove_repeated_lines
 from aerolake.llm.mixing import mix_sources
 from aerolake.llm.near_duplicates import near_duplicate_groups
 from aerolake.llm.packing import pack_documents
+from aerolake.llm.permutation_search import nearest_vectors
 from aerolake.llm.quality import THRESHOLD, quality_scores, train_quality_model
+from aerolake.llm.url_filter import judge_urls
+from aerolake.llm.vector_duplicates import near_duplicate_vectors
 from aerolake.sources.tables import read_table
 
 
@@ -54,3 +59,33 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0), nearest=20)
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, and the rule that says so, if any."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return judge_urls(pages).select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is by a language model that has not seen the rows marked held_out."""
+    scores = score_texts(read_table(spark, tables_dir, "documents"), trains=id_fold("doc_id") != 1)
+    return scores.select(
+        "doc_id", (id_fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's group of near copies within its label, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
