@@ -88,7 +88,8 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_rows: int =
         weights = learn_weights([(features, values, label) for _, label, features, values in seen])
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()])], ["weights"])
 
-    return np.frombuffer(examples.coalesce(1).mapInArrow(learn, "weights binary").first()[0], np.float32)
+    learnt = examples.coalesce(1).mapInArrow(learn, "weights binary").collect()  # one row at most
+    return np.frombuffer(learnt[0][0], np.float32) if learnt else np.zeros(1 << FEATURE_BITS, np.float32)
 
 
 def quality_scores(documents: DataFrame, weights: np.ndarray) -> DataFrame:
