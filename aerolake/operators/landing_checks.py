@@ -27,7 +27,7 @@ def header_check(lines: DataFrame) -> DataFrame:
         *_KEY, "header_width", header_ok.alias("header_ok"), standard.alias("standard_order")
     )
     small = F.broadcast(flags) if fits_broadcast(flags) else flags
-    data = lines.where((F.col("line_no") > 1) & ~landing.is_blank(F.col("line")))
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     widths = data.join(small.select(*_KEY, "header_width"), _KEY, "left").select(
         *_KEY,
         (F.size(landing.split_fields(F.col("line"))) != F.col("header_width")).alias("bad"),

@@ -9,6 +9,8 @@ whole history, and convergence is read from one small aggregate per round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def _maybe_cut(df: DataFrame, round_no: int) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 200
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12
 ) -> DataFrame:
     """Weighted PageRank; dangling airports spread their rank evenly.
 
@@ -60,7 +62,7 @@ def pagerank(
         )
     )
     held = ranks
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).collect()[0][0] or 0.0
         incoming = (
             links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
@@ -86,7 +88,7 @@ def pagerank(
     return ranks.select(F.col("node").alias("airport"), "rank")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Undirected components labelled by their smallest code (code-point order).
 
     Labels spread along edges as the minimum seen so far until nothing changes.
@@ -99,7 +101,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     )
     labels = cut_lineage(graph_nodes(edges).select("node", F.col("node").alias("label")))
     held = labels
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         offered = (
             links.join(labels.select(F.col("node").alias("src"), "label"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -123,13 +125,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     )
 
 
-def hop_distances(edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
+def hop_distances(edges: DataFrame, source: str) -> DataFrame:
     """Fewest legs from ``source`` to every reachable airport (breadth-first)."""
     links = cut_lineage(edges.select("src", "dst").distinct())
     spark = edges.sparkSession
     reached = spark.createDataFrame([(source, 0)], "node string, hops bigint")
     frontier = reached
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         nxt = (
             links.join(frontier.select(F.col("node").alias("src")), "src")
             .select(F.col("dst").alias("node"))

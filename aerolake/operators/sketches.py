@@ -25,14 +25,22 @@ def approx_distinct_tails(flights: DataFrame, relative_sd: float = 0.01) -> Data
     )
 
 
-def approx_delay_quantiles(flights: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median, 90th and 99th percentile of arrival delay per origin (rank error 1/accuracy)."""
-    q = F.percentile_approx("ArrDelay", [0.5, 0.9, 0.99], accuracy)
-    agg = arrived(flights).groupBy("Origin").agg(F.count(F.lit(1)).alias("legs"), q.alias("q"))
-    return agg.select(
-        "Origin", "legs",
-        F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
-    )
+def nearest_delay_quantiles(flights: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
+    """Median, 90th and 99th percentile of arrival delay per origin.
+
+    For each q, the delay whose number of rows at or below it is nearest to
+    q * legs; of two equally near ones the smaller.  Rows are counted per delay
+    first, so an airport costs one row per distinct delay and not per flight.
+    """
+    counts = arrived(flights).groupBy("Origin", "ArrDelay").agg(F.count(F.lit(1)).alias("n"))
+    running = Window.partitionBy("Origin").orderBy("ArrDelay").rowsBetween(Window.unboundedPreceding, 0)
+    cum = counts.select("Origin", "ArrDelay", "n", F.sum("n").over(running).alias("cum"))
+    cum = cum.withColumn("legs", F.sum("n").over(Window.partitionBy("Origin")))
+    picks = [
+        F.min_by("ArrDelay", F.struct(F.abs(F.col("cum") - q * F.col("legs")), "ArrDelay")).alias(f"p{round(q * 100)}")
+        for q in quantiles
+    ]
+    return cum.groupBy("Origin").agg(F.max("legs").alias("legs"), *picks)
 
 
 def exact_delay_quantiles(flights: DataFrame, quantiles=(0.5, 0.9)) -> DataFrame:
@@ -65,10 +73,13 @@ def exact_delay_quantiles(flights: DataFrame, quantiles=(0.5, 0.9)) -> DataFrame
     return cum.groupBy(*keys).agg(F.max("legs").cast("bigint").alias("legs"), *picks)
 
 
-def bernoulli_sample(flights: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each row (each repeat on its own) with probability ``fraction``.
+def stored_row_sample(flights: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Keep each stored row (each repeat on its own) with probability ``fraction``.
 
-    Independent per-row draws give every stratum (here year and carrier) its
-    share up to binomial noise; the same seed and input give the same rows.
+    The draw is a hash of the seed and of the row's file and place in it, so
+    the same files and seed give the same rows however the scan is split.
+    Every stratum (here year and carrier) gets its share up to binomial noise.
+    ``flights`` must come straight from files.
     """
-    return flights.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return flights.where(F.shiftrightunsigned(draw, 11) / 2.0**53 < fraction)

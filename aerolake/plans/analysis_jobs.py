@@ -70,7 +70,7 @@ def approx_distinct_tails_by_carrier_year(spark: SparkSession, tables_dir: str)
 
 def approx_delay_quantiles_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile arrival delay per airport."""
-    return sketches.approx_delay_quantiles(read_flights(spark, tables_dir))
+    return sketches.nearest_delay_quantiles(read_flights(spark, tables_dir))
 
 
 def exact_delay_quantiles_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def stratified_flight_sample(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
     """A reproducible 1% sample of flights, every year and carrier in proportion."""
-    return sketches.bernoulli_sample(read_flights(spark, tables_dir), fraction, seed)
+    return sketches.stored_row_sample(read_flights(spark, tables_dir), fraction, seed)
 
 
 def tail_utilization_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

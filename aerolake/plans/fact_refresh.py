@@ -14,7 +14,6 @@ is left.  Running it twice gives the same table.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,39 +21,8 @@ from pyspark.sql import functions as F
 from aerolake.operators.fact import build_fact
 from aerolake.operators.staging import stage_flights
 from aerolake.plans.fact_store import FACT_SCHEMA, overwrite_fact_months, read_fact
-from aerolake.schemas import FACT_COLUMNS, FACT_PARTITION_COLUMN
-
-
-def _register(spark: SparkSession, fact_path: str) -> str:
-    name = f"fact_refresh_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
-    spark.sql(
-        f"CREATE TABLE {name} ({cols}) USING parquet "
-        f"PARTITIONED BY ({FACT_PARTITION_COLUMN}) LOCATION '{fact_path}'"
-    )
-    spark.catalog.recoverPartitions(name)
-    return name
-
-
-def _empty_months(spark: SparkSession, fact_path: str, months: list[dt.date | None]) -> None:
-    """Empty the given month partitions of the stored fact (None: the NULL month)."""
-    if not months:
-        return
-    table = _register(spark, fact_path)
-    empty = f"{table}_rows"
-    spark.createDataFrame([], FACT_SCHEMA).select(*FACT_COLUMNS).createOrReplaceTempView(empty)
-    select = ", ".join(f"`{c}`" for c in FACT_COLUMNS)
-    try:
-        for m in months:
-            value = "NULL" if m is None else f"DATE'{m.isoformat()}'"
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION ({FACT_PARTITION_COLUMN} = {value}) "
-                f"SELECT {select} FROM {empty}"
-            )
-    finally:
-        spark.catalog.dropTempView(empty)
-        # An external table: dropping it removes only the catalog entry.
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+from aerolake.plans.partitions import empty_partitions
+from aerolake.schemas import FACT_PARTITION_COLUMN
 
 
 def refresh_fact_years(
@@ -84,5 +52,5 @@ def refresh_fact_years(
     if staged.where(F.col("Date").isNull()).limit(1).count() == 0:
         # No dateless row is left anywhere: the shared NULL month must be empty too.
         vanished.append(None)
-    _empty_months(spark, fact_path, vanished)
+    empty_partitions(spark, fact_path, FACT_SCHEMA, FACT_PARTITION_COLUMN, vanished)
     return read_fact(spark, fact_path)

@@ -32,14 +32,9 @@ def flights_validation_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every row; store valid rows as the clean table, others in quarantine."""
     run = new_run_dir(spark, "validation")
     checked = quality.rule_checks(read_flights(spark, tables_dir))
-    checked.where(F.col("valid")).select(*FLIGHT_COLUMNS).write.parquet(f"{run}/clean")
-    checked.where(~F.col("valid")).write.parquet(f"{run}/quarantine")
-    clean = spark.read.parquet(f"{run}/clean").select(
-        *FLIGHT_COLUMNS,
-        F.array().cast("array<string>").alias("failed_rules"),
-        F.lit(True).alias("valid"),
-    )
-    return clean.unionByName(spark.read.parquet(f"{run}/quarantine"))
+    # One pass: the clean table is the partition valid=true, quarantine is valid=false.
+    checked.write.partitionBy("valid").parquet(run)
+    return spark.read.schema(checked.schema).parquet(run).select(checked.columns)
 
 
 def orphan_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:

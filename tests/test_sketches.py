@@ -30,21 +30,31 @@ def test_quantile_rank_error(spark, small_dir):
     values = {}
     for r in arrived(flights).select("Origin", "ArrDelay").collect():
         values.setdefault(r["Origin"], []).append(r["ArrDelay"])
-    for r in sketches.approx_delay_quantiles(flights).collect():
+    for r in sketches.nearest_delay_quantiles(flights).collect():
         xs = values[r["Origin"]]
         assert r["legs"] == len(xs)
         for q, v in [(0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])]:
-            at_or_below = sum(1 for x in xs if x <= v)
-            assert v in xs
-            # the rank of the returned value brackets q * n within 1% of n (plus ties)
-            below = sum(1 for x in xs if x < v)
-            assert below - 0.01 * len(xs) - 1 <= q * len(xs) <= at_or_below + 0.01 * len(xs) + 1
+            off = {x: abs(sum(1 for y in xs if y <= x) - q * len(xs)) for x in set(xs)}
+            # whenever some delay is within 1% of the rank asked for, the result is
+            assert off[v] <= min(off.values()) + 1e-9
+
+
+def test_sample_does_not_depend_on_splits(spark, small_dir):
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    found = []
+    try:
+        for split in (size, "64k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            found.append(sorted(map(str, sketches.stored_row_sample(read_flights(spark, small_dir), 0.1).collect())))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found[0] and found[0] == found[1]
 
 
 def test_sample_is_reproducible_and_bounded(spark, medium_dir):
     flights = read_flights(spark, medium_dir)
-    a = sketches.bernoulli_sample(flights, 0.01, seed=5)
-    b = sketches.bernoulli_sample(flights, 0.01, seed=5)
+    a = sketches.stored_row_sample(flights, 0.01, seed=5)
+    b = sketches.stored_row_sample(flights, 0.01, seed=5)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
     kept = {(r["Year"], r["UniqueCarrier"]): r["count"] for r in a.groupBy("Year", "UniqueCarrier").count().collect()}
     for r in flights.groupBy("Year", "UniqueCarrier").count().collect():
