@@ -153,6 +153,7 @@ def _tail_day_legs(flights: DataFrame) -> DataFrame:
         F.first("Origin").alias("Origin"),
         F.first("Dest").alias("Dest"),
         F.first("ArrDelay").alias("ArrDelay"),
+        F.first("DepDelay").alias("DepDelay"),
     )
     day = Window.partitionBy("TailNum", "date")
     return legs.withColumn("clash", F.max("n").over(day) > 1).where(~F.col("clash"))
@@ -176,6 +177,24 @@ def tail_rotation(flights: DataFrame) -> DataFrame:
     return out.where(F.col("legs") >= 2)
 
 
+def turnaround_recovery(flights: DataFrame) -> DataFrame:
+    """Per airport, the delay that late aircraft bring in and how much of it they take out again."""
+    order = Window.partitionBy("TailNum", "date").orderBy("CRSDepTime")
+    turns = _tail_day_legs(flights).select(
+        F.col("Origin").alias("airport"),
+        "DepDelay",
+        F.lag("Dest").over(order).alias("came_to"),
+        F.lag("ArrDelay").over(order).alias("late"),
+    )
+    carried = F.greatest(F.least("late", "DepDelay"), F.lit(0.0))
+    return (
+        turns.where("airport = came_to and late > 0 and DepDelay is not null")
+        .groupBy("airport")
+        .agg(F.count(F.lit(1)).alias("late_turns"), F.sum("late").alias("inbound_minutes"), F.sum(carried).alias("carried_minutes"))
+        .withColumn("recovered_share", 1 - F.col("carried_minutes") / F.col("inbound_minutes"))
+    )
+
+
 def late_chains(flights: DataFrame, threshold: float = 15) -> DataFrame:
     """Aircraft-days with lateness carried over two or more consecutive legs."""
     legs = _tail_day_legs(flights).withColumn(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.operators import sequences, sketches
+from aerolake.operators import clocks, delay_factors, sequences, sketches
 from aerolake.sources.tables import read_flights
 
 
@@ -88,3 +88,29 @@ def stratified_flight_sample(
 def tail_utilization_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Idle days between each aircraft's flying days, to spot parked or misrecorded aircraft."""
     return sequences.tail_utilization_gaps(read_flights(spark, tables_dir))
+
+
+def turnaround_delay_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where late aircraft make up time on the ground, and where the delay goes on."""
+    return sequences.turnaround_recovery(read_flights(spark, tables_dir))
+
+
+def carrier_delay_vs_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's delayed flights against the usual share at its airports and months."""
+    return delay_factors.carrier_delay_vs_expected(read_flights(spark, tables_dir))
+
+
+def delay_factor_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each factor of time and place explains delays and cancellations."""
+    return delay_factors.delay_factor_strength(read_flights(spark, tables_dir))
+
+
+def airport_clock_offsets(spark: SparkSession, tables_dir: str, hub: str | None = None) -> DataFrame:
+    """How far each airport's local clock is ahead of the hub's (default: the busiest origin)."""
+    flights = read_flights(spark, tables_dir)
+    return clocks.clock_offsets(flights, hub or sequences.busiest_origin(flights))
+
+
+def airborne_flights_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights under way at each full hour, all airports on the hub's clock."""
+    return clocks.airborne_by_hour(read_flights(spark, tables_dir), airport_clock_offsets(spark, tables_dir))

@@ -70,6 +70,9 @@ JOBS = {
     "route_network_components": network_jobs.route_network_components,
     "schedule_padding_by_route": report_jobs.schedule_padding_by_route,
     "carrier_route_share_shift": report_jobs.carrier_route_share_shift,
+    "turnaround_delay_recovery": analysis_jobs.turnaround_delay_recovery,
+    "carrier_delay_vs_expected": analysis_jobs.carrier_delay_vs_expected,
+    "delay_factor_strength": analysis_jobs.delay_factor_strength,
     "tail_utilization_gaps": analysis_jobs.tail_utilization_gaps,
 }
 
