@@ -214,15 +214,20 @@ def arrival_delay_histogram(flights: DataFrame, bin_minutes: int = 15) -> DataFr
 def monthly_report_rollup(flights: DataFrame) -> DataFrame:
     """Carrier-month rows with month, year and grand-total subtotals.
 
-    ``rollup`` computes all four levels in one aggregation; ``grouping_id``
-    tells a real NULL carrier apart from a subtotal row.
+    Flights are counted per carrier and month first, so ``rollup`` copies only
+    those few rows for its four levels; ``grouping_id`` tells a real NULL
+    carrier apart from a subtotal row.
     """
-    agg = flights.rollup("Year", "Month", "UniqueCarrier").agg(
-        F.grouping_id("Year", "Month", "UniqueCarrier").alias("__gid"),
+    keys = ["Year", "Month", "UniqueCarrier"]
+    counts = flights.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("flights"),
         F.count_if(F.col("Cancelled") == 1).alias("cancelled"),
         F.count_if(is_delayed("DepDelay", "ArrDelay")).alias("delayed"),
     )
+    agg = counts.rollup(*keys).agg(
+        F.grouping_id(*keys).alias("__gid"),
+        *[F.sum(c).alias(c) for c in ("flights", "cancelled", "delayed")],
+    )
     level = (
         F.when(F.col("__gid") == 0, "carrier_month")
         .when(F.col("__gid") == 1, "month")

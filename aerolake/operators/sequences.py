@@ -205,20 +205,15 @@ def late_chains(flights: DataFrame, threshold: float = 15) -> DataFrame:
     run = F.sum(F.when(~F.col("late"), 1).otherwise(0)).over(
         order.rowsBetween(Window.unboundedPreceding, 0)
     )
-    marked = legs.withColumn("run", run)
     runs = (
-        marked.where("late")
+        legs.withColumn("run", run)
         .groupBy("TailNum", "date", "run")
-        .agg(F.count(F.lit(1)).alias("length"))
-        .groupBy("TailNum", "date")
-        .agg(F.max("length").alias("longest_run"))
-    )
-    totals = marked.groupBy("TailNum", "date").agg(
-        F.count(F.lit(1)).alias("legs"), F.count_if("late").alias("late_legs")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("late").alias("length"))
     )
     return (
-        totals.join(runs.where(F.col("longest_run") >= 2), ["TailNum", "date"])
-        .select("TailNum", "date", "legs", "late_legs", F.col("longest_run").cast("bigint"))
+        runs.groupBy("TailNum", "date")
+        .agg(F.sum("n").alias("legs"), F.sum("length").alias("late_legs"), F.max("length").alias("longest_run"))
+        .where(F.col("longest_run") >= 2)
     )
 
 
