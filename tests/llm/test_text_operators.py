@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from aerolake.llm import licenses, line_dedup, mixing, packing, quality
+from aerolake.llm import language_model, licenses, line_dedup, mixing, packing, quality
 from aerolake.llm.language_model import score_texts
 from aerolake.llm.near_duplicates import near_duplicate_groups
 from aerolake.llm.ngram_trie import PairTrie
@@ -161,6 +161,19 @@ def test_base_score_and_held_out_gain(spark, docs, empty):
     assert copy["score"] > copy["base_score"]
 
 
+@pytest.mark.parametrize("broadcast", [400_000, 12, 1])
+def test_every_word_has_its_own_probability(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", broadcast)
+    monkeypatch.setattr(language_model, "PART_TOKENS", 30)
+    counts = {"often": 40, "seldom": 4, "never": 0}
+    # No pair of words repeats, so pairs tell next to nothing and each word's own count decides.
+    learnt = " ".join(f"{w} {w}{i}" for w, n in counts.items() for i in range(n))
+    texts = spark.createDataFrame([("learnt", learnt), *((w, f"new {w}") for w in counts)], "doc_id string, text string")
+    scores = {r["doc_id"]: r["score"] for r in score_texts(texts, F.col("doc_id") == "learnt").collect()}
+    for w, n in counts.items():
+        assert math.isclose(scores[w] - scores["never"], math.log10((n + 0.5) / 0.5), abs_tol=0.1)
+
+
 def test_trie_finds_pairs_in_their_context():
     rng = np.random.default_rng(3)
     pairs = np.unique(np.stack([rng.integers(0, 50, 2000), rng.integers(0, 500, 2000)]), axis=1)
