@@ -1,8 +1,11 @@
-"""Remove lines that repeat an earlier line, word for word or with one word edited.
+"""Remove lines that repeat an earlier line, word for word or with few words edited.
 
-Two lines are near when one edit turns one into the other: a word replaced,
-added or left out.  Near lines are found through their deletion
-neighbourhoods, the sequences left when one word is taken out:
+An edit replaces, adds or leaves out one word.  Two lines are near when one
+edit for every ``WORDS_AN_EDIT`` words of the shorter one, and one at least,
+turns one into the other.
+
+Lines one edit apart are found through their deletion neighbourhoods, the
+sequences left when one word is taken out:
 
 * lines that leave the same rest when the same place is taken out differ in
   that word only;
@@ -14,6 +17,13 @@ and never a list of its lines, however many share it.
 A line of n words has n rests.  To keep them few, a line takes part only if
 another line has the same first half or the same second half: one edit leaves
 one of the halves as it was, so this loses nothing.
+
+Lines that may differ by k > 1 edits are found through runs of ``RUN`` words.
+k edits change at most k * ``RUN`` runs of a line.  So if all runs are put in
+one order, near lines share one of their first k * ``RUN`` + 1.  Any order
+does; runs that are common in a sample come last, so that few lines meet
+without being near.  Each line is compared with the earliest line of each of
+its runs first, and with all earlier ones only if none of those is near.
 """
 
 from __future__ import annotations
@@ -27,12 +37,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.tables import small_side, stored
-from aerolake.llm.word_hashing import mix, small_batches, word_hashes
+from aerolake.llm.word_hashing import mix, sequence_hashes, small_batches, word_hashes
 
 # Shorter lines are never removed: single words repeat in any clean text.
 MIN_WORDS = 4
 # Shorter lines go only when repeated word for word; one edit changes too much of them.
 NEAR_WORDS = 10
+WORDS_AN_EDIT = 20
+RUN = 3
+# The common runs are the most frequent ones of every so many documents; they decide only the order of runs.
+SAMPLED = 32
+COMMON_RUNS = 200_000
 EDITED, LONGER, WHOLE = 0, 1, 2
 
 _weights = mix(np.arange(1, 1 << 16, dtype=np.uint64)) | np.uint64(1)
@@ -47,39 +62,71 @@ def _sequence(words: np.ndarray) -> np.ndarray:
     return np.append(np.uint64(0), np.cumsum(words * _weight(np.arange(len(words)))))
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, line_no, line, n_words, halves) of each line with at least ``MIN_WORDS`` words."""
+def _counted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "text"):
+        runs, times = np.unique(sequence_hashes(word_hashes(batch.column("text"))[0], RUN), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(times)], ["run", "times"])
+
+
+def _common_runs(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the common runs in order, and the magnitude of each one's count."""
+    sample = docs.where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % SAMPLED == 0).select("text")
+    counted = sample.mapInArrow(_counted_runs, "run long, times long").groupBy("run").agg(F.sum("times").alias("times"))
+    rows = np.array([tuple(r) for r in counted.where("times > 2").orderBy(F.desc("times")).limit(COMMON_RUNS).collect()], np.int64).reshape(-1, 2)
+    runs = rows[:, 0].copy().view(np.uint64)
+    order = np.argsort(runs)
+    return runs[order], np.log2(rows[order, 1]).astype(np.uint64)
+
+
+def _in_order(runs: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """A key for each run; common runs have larger ones."""
+    known, magnitude = common
+    keys = runs >> np.uint64(6)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
+        keys |= np.where(known[at] == runs, magnitude[at], np.uint64(0)) << np.uint64(58)
+    return keys
+
+
+def _lists(values: list) -> pa.Array:
+    sizes = np.array([len(v) for v in values], np.int64)
+    flat = np.concatenate([np.zeros(0, np.uint64), *values]).astype(np.uint64).view(np.int64)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), flat)
+
+
+def _lines(batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, line_no, line, n_words, halves, runs) of each line with at least ``MIN_WORDS`` words."""
     for batch in small_batches(batches, "text"):
         split = pc.split_pattern(pc.fill_null(batch.column("text"), ""), "\n")
         words, begins = word_hashes(split.flatten())
         counts = np.diff(begins)
         docs = np.repeat(np.arange(batch.num_rows), pc.list_value_length(split).to_numpy())
         numbers = np.arange(len(docs)) - np.searchsorted(docs, docs)
-        lines, halves = [], []
+        lines, halves, runs = [], [], []
+        keys = _in_order(sequence_hashes(words, RUN), common)
         long_enough = np.flatnonzero(counts >= MIN_WORDS)
         for row in long_enough:
             own = words[begins[row] : begins[row + 1]]
             n, ahead = len(own), _sequence(own)
             lines.append(ahead[n] + np.uint64(n))
+            edits = n // WORDS_AN_EDIT
+            runs.append(np.unique(keys[begins[row] : begins[row + 1] - RUN + 1])[: edits * RUN + 1] if edits > 1 else ())
             if n < NEAR_WORDS:
                 halves.append(())
                 continue
             back = _sequence(own[::-1][: n // 2])
             sizes = np.unique([n // 2, (n - 1) // 2])
             halves.append(mix(np.concatenate([ahead[sizes] * np.uint64(3), back[sizes] * np.uint64(5)]) + np.tile(sizes, 2).astype(np.uint64)))
-        sizes = np.array([len(h) for h in halves], np.int64)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id").take(pa.array(docs[long_enough])),
                 pa.array(numbers[long_enough].astype(np.int32)),
                 pa.array(mix(np.array(lines, np.uint64)).view(np.int64)),
                 pa.array(counts[long_enough].astype(np.int32)),
-                pa.ListArray.from_arrays(
-                    np.append(0, np.cumsum(sizes)).astype(np.int32),
-                    np.concatenate([np.zeros(0, np.uint64), *halves]).astype(np.uint64).view(np.int64),
-                ),
+                _lists(halves),
+                _lists(runs),
             ],
-            ["doc_id", "line_no", "line", "n_words", "halves"],
+            ["doc_id", "line_no", "line", "n_words", "halves", "runs"],
         )
 
 
@@ -104,21 +151,35 @@ def _rests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), role, *same], ["key", "role", "line", "place"])
 
 
-def one_edit_apart(a: list[str], b: list[str]) -> bool:
-    """Whether at most one word must be replaced, added or left out to turn ``a`` into ``b``."""
-    same = 0
-    while same < min(len(a), len(b)) and a[same] == b[same]:
-        same += 1
-    a, b = a[same:], b[same:]
-    while a and b and a[-1] == b[-1]:
-        a, b = a[:-1], b[:-1]
-    return max(len(a), len(b)) <= 1
+def within_edits(a: list[bytes], b: list[bytes], most: int) -> bool:
+    """Whether at most ``most`` words must be replaced, added or left out to turn ``a`` into ``b``."""
+    ahead = len(b) - len(a)
+    if abs(ahead) > most:
+        return False
+    reached: dict[int, int] = {}  # by how far b is ahead: the most words of a that are matched with so many edits
+    for edits in range(most + 1):
+        further = {}
+        for d in range(-edits, edits + 1):
+            at = max(reached.get(d, -2) + 1, reached.get(d - 1, -2), reached.get(d + 1, -2) + 1) if edits else 0
+            at = min(at, len(a), len(b) - d)
+            while at < len(a) and at + d < len(b) and a[at] == b[at + d]:
+                at += 1
+            further[d] = at
+        if further.get(ahead) == len(a):
+            return True
+        reached = further
+    return False
+
+
+def _near(a: str, b: str) -> bool:
+    first, second = a.encode().lower().split(), b.encode().lower().split()
+    return within_edits(first, second, max(1, min(len(first), len(second)) // WORDS_AN_EDIT))
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         both = zip(batch.column("words").to_pylist(), batch.column("earlier_words").to_pylist())
-        yield batch.select(["line"]).filter(pa.array([one_edit_apart(*(x.encode().lower().split() for x in p)) for p in both], pa.bool_()))
+        yield batch.select(["line"]).filter(pa.array([_near(*p) for p in both], pa.bool_()))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -128,24 +189,42 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     docs = documents.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    lines = stored(docs.mapInArrow(_lines, f"doc_id {id_type}, line_no int, line long, n_words int, halves array<long>"), "line_dedup")
+    common = docs.sparkSession.sparkContext.broadcast(_common_runs(docs))
+    lines = stored(
+        docs.mapInArrow(
+            lambda batches: _lines(batches, common.value),
+            f"doc_id {id_type}, line_no int, line long, n_words int, halves array<long>, runs array<long>",
+        ),
+        "line_dedup",
+    )
     place = F.struct("doc_id", "line_no")
     distinct = stored(
-        lines.groupBy("line").agg(F.min(place).alias("place"), F.first("halves").alias("halves"), F.count("*").alias("times")), "line_dedup"
+        lines.groupBy("line").agg(
+            F.min(place).alias("place"), F.first("n_words").alias("n_words"), F.first("halves").alias("halves"), F.first("runs").alias("runs"), F.count("*").alias("times")
+        ),
+        "line_dedup",
     )
 
     halves = distinct.select("line", "place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    near = stored(halves.join(shared, "half").select("line", "place").distinct(), "line_dedup")
-    wanted = near.groupBy("place.doc_id").agg(F.collect_list(F.struct("place.line_no", "line", "place")).alias("near"))
+    runs = distinct.select("line", "place", "n_words", F.explode("runs").alias("run"))
+    met = runs.groupBy("run").agg(F.min("place").alias("first"), F.count("*").alias("lines")).where("lines > 1").select("run", "first")
+    runs = stored(runs.join(small_side(stored(met, "line_dedup")), "run"), "line_dedup")
+    near = stored(
+        halves.join(shared, "half").select("line", "place", F.lit(True).alias("half"))
+        .unionByName(runs.select("line", "place", F.lit(False).alias("half")))
+        .groupBy("line", "place").agg(F.max("half").alias("half")),
+        "line_dedup",
+    )
+    wanted = near.groupBy("place.doc_id").agg(F.collect_list(F.struct("place.line_no", "line", "place", "half")).alias("near"))
     near = stored(
         docs.join(small_side(stored(wanted, "line_dedup")), "doc_id")
         .select(F.split("text", "\n", -1).alias("all"), F.explode("near").alias("near"))
-        .select("near.line", "near.place", F.get("all", F.col("near.line_no")).alias("words"))
+        .select("near.line", "near.place", "near.half", F.get("all", F.col("near.line_no")).alias("words"))
         .dropDuplicates(["line"]),
         "line_dedup",
     )
-    rests = stored(near.mapInArrow(_rests, f"key long, role tinyint, line long, place struct<doc_id: {id_type}, line_no: int>"), "line_dedup")
+    rests = stored(near.where("half").select("line", "place", "words").mapInArrow(_rests, f"key long, role tinyint, line long, place struct<doc_id: {id_type}, line_no: int>"), "line_dedup")
     first = rests.groupBy("key").agg(
         F.min("place").alias("first"), F.min(F.when(F.col("role") == WHOLE, F.col("place"))).alias("first_whole"), F.count("*").alias("met")
     )
@@ -156,12 +235,26 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .groupBy("line")
         .agg(F.min("earlier").alias("earlier"))
     )
-    edited = (
-        near.join(earlier, "line")
-        .join(near.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
-        .select("line", "words", "earlier_words")
-        .mapInArrow(_confirmed, "line long")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """Lines of those pairs (line, earlier) that are near."""
+        return (
+            pairs.distinct()
+            .join(near.select("line", "words"), "line")
+            .join(near.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
+            .select("line", "words", "earlier_words")
+            .mapInArrow(_confirmed, "line long")
+            .distinct()
+        )
+
+    found = stored(confirmed(earlier.unionByName(runs.where("first < place").select("line", F.col("first").alias("earlier")))), "line_dedup")
+    others = runs.where("first < place").select("run", F.col("place").alias("earlier"), F.col("n_words").alias("earlier_n"))
+    open_pairs = (
+        runs.where("first < place").join(found, "line", "left_anti").join(others, "run")
+        .where((F.col("earlier") < F.col("place")) & (F.abs(F.col("n_words") - F.col("earlier_n")) * WORDS_AN_EDIT <= F.least("n_words", "earlier_n")))
+        .select("line", "earlier")
     )
+    edited = found.unionByName(confirmed(open_pairs))
 
     gone = stored(
         distinct.join(edited.withColumn("edited", F.lit(True)), "line", "left")

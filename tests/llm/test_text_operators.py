@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -71,6 +72,29 @@ def test_lines_within_one_edit_go(spark, docs, empty):
     assert removed[12] == 5 and removed[2] == 1 and removed[10] == 0 and removed[None] == 0
 
 
+def test_longer_lines_may_differ_by_more_words(spark):
+    rng, lines = random.Random(7), []
+    for size in (39, 40, 59, 60, 130):
+        for edits in range(size // 20 + 2):
+            words = [f"{size}x{edits}x{k}" for k in range(size)]
+            lines.append((edits == 0, " ".join(words)))
+            for place in sorted(rng.sample(range(size), edits), reverse=True):
+                words[place : place + 1] = rng.choice([["new"], [words[place], "more"], [words[place], "more"]])
+            lines.append((edits <= max(1, size // 20), " ".join(words)))
+    rows = [(i, text) for i, (_, text) in enumerate(lines)]
+    gone = {r["doc_id"] for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert gone == {i for i, (near, _) in enumerate(lines) if near and i % 2}
+
+
+def test_lines_meet_beyond_the_earliest_of_a_run(spark):
+    # All lines begin alike, and the last is near the second only.
+    same, ends = sentence(5, 30), [sentence(k, 20).split() for k in (6, 7)]
+    changed = [*ends[1][:4], "one", *ends[1][5:14], "two", *ends[1][15:]]
+    rows = [(i, f"{same} {' '.join(end)}") for i, end in enumerate([*ends, changed])]
+    gone = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["lines"]) for r in gone] == [(2, [0])]
+
+
 def test_mix_meets_targets(docs, empty):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == docs.count() and mixing.mix_sources(empty).count() == 0
