@@ -44,10 +44,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as often as the mix reads it, to the nearest whole number of times."""
+    """Each document as often as the mix reads it, to the nearest whole number of times.
+
+    A document that gives all words the mix takes from its source stays at
+    least once, so that no source with a target is lost.
+    """
+    nearest = F.round(F.sum("taken") / F.sum("size")).cast("int")
+    all_of_source = F.sum("taken") >= F.min(F.when(F.col("taken") > 0, F.round("target")))
     times = (
         mix_sources(docs).where("size > 0").groupBy(F.col("doc_id").alias("__doc"))
-        .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("__times"))
+        .agg(F.when(all_of_source, F.greatest(nearest, F.lit(1))).otherwise(nearest).alias("__times"))
         .where("__times != 1")
     )
     return (

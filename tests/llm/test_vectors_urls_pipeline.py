@@ -11,7 +11,7 @@ import corpus_pipeline
 from aerolake.llm.permutation_search import nearest_vectors
 from aerolake.llm.url_filter import judge_urls
 from aerolake.llm.vector_duplicates import near_duplicate_vectors
-from tests.llm.odd_texts import odd_documents
+from tests.llm.odd_texts import odd_documents, sentence
 
 SCHEMA = "vec_id long, embedding array<double>, label int, rank int"
 
@@ -78,3 +78,10 @@ def test_pipeline_stages(spark, small_dir):
     pieces = corpus_pipeline.run(spark, small_dir)
     known = {r["doc_id"] for r in spark.read.parquet(os.path.join(small_dir, "documents.parquet")).select("doc_id").collect()}
     assert 0 < pieces.count() and {r["doc_id"] for r in pieces.select("doc_id").collect()} <= known
+
+
+def test_a_source_of_one_long_document_stays_in_the_mix(spark):
+    rows = [(i, "a" if i < 10 else "b", sentence(i, 100)) for i in range(20)] + [(20, "c", sentence(20, 2000))]
+    mixed = corpus_pipeline.mix_to_weights(spark, spark.createDataFrame(rows, "doc_id long, source string, text string"), "")
+    # The target of c is 500 words, a quarter of its only document.
+    assert {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()} == {"a": 25, "b": 10, "c": 1}
