@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.llm.filter_audit import audit_filters
 from aerolake.llm.language_model import score_texts
 from aerolake.llm.licenses import scan_licenses
 from aerolake.llm.line_dedup import remove_repeated_lines
@@ -16,8 +17,10 @@ from aerolake.llm.near_duplicates import near_duplicate_groups
 from aerolake.llm.packing import pack_documents
 from aerolake.llm.permutation_search import nearest_vectors
 from aerolake.llm.quality import THRESHOLD, quality_scores, train_quality_model
+from aerolake.llm.secrets import scan_secrets
 from aerolake.llm.url_filter import judge_urls
 from aerolake.llm.vector_duplicates import near_duplicate_vectors
+from aerolake.llm.whitening import whiten_vectors
 from aerolake.sources.tables import read_table
 
 
@@ -89,3 +92,22 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding's group of near copies within its label, and whether it is the one to keep."""
     return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in each document, and how many of them look live; each source is an owner."""
+    return scan_secrets(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 strongest components of each embedding, uncorrelated and of equal variance.
+
+    A deviation too large for 64 bits is NULL; ``exact_deviation`` always holds it.
+    """
+    white = whiten_vectors(read_table(spark, tables_dir, "embeddings"))
+    return white.withColumn("exact_deviation", F.col("deviation")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document filter removes at each step, in every order, for each language."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
