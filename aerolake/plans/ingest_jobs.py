@@ -15,6 +15,7 @@ from aerolake.operators.fact import build_fact
 from aerolake.operators.staging import stage_flights
 from aerolake.plans import lake, raw_zone, warehouse
 from aerolake.plans.fact_store import read_fact, write_fact
+from aerolake.plans.landed_release import load_release
 from aerolake.plans.workspace import new_run_dir
 from aerolake.sources import manifest
 from aerolake.sources.tables import (
@@ -50,6 +51,11 @@ def raw_csv_zone_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_zone.read_raw_zone(spark, f"{run}/csv")
 
 
+def load_landed_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all landed files into raw zone, lake and quarantine; where each file's lines went."""
+    return load_release(_landed(spark, tables_dir), new_run_dir(spark, "release"))
+
+
 def landing_file_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery: header validity, column order, data lines and malformed lines."""
     return landing_checks.header_check(_landed(spark, tables_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolake.plans.workspace import cut_lineage
 from aerolake.schemas import FLIGHT_COLUMNS
 from aerolake.sources import landing
 
@@ -37,13 +38,20 @@ _CSV_OPTIONS = {
 
 def raw_rows(lines: DataFrame) -> DataFrame:
     """Well-formed data lines of each file's latest delivery, as text fields."""
-    fields = landing.text_fields(landing.latest_deliveries(lines))
-    return fields.select(*RAW_COLUMNS)
+    headers = cut_lineage(landing.header_table(lines)).where("latest")
+    return landing.text_fields(lines, headers).select(*RAW_COLUMNS)
+
+
+def raw_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The same rows from parsed lines that kept their texts."""
+    texts = [F.get("texts", F.lit(i)).alias(c) for i, c in enumerate(FLIGHT_COLUMNS)]
+    return parsed.where(F.col("texts").isNotNull()).select("file_name", "line_no", *texts)
 
 
 def write_raw_zone(raw: DataFrame, path: str) -> None:
     (
         raw.withColumn("file_year", landing.file_year(F.col("file_name")))
+        .hint("rebalance", F.col("file_year"))
         .write.mode("overwrite")
         .options(**_CSV_OPTIONS)
         .option("compression", "bzip2")
