@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.schemas import FLIGHT_COLUMNS, FLIGHT_SCHEMA, LOOKUP_KEYS
+from aerolake.sources.delivered_files import LOOKUP_CSV, read_lookup_text, typed_lookup
 
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
@@ -38,6 +39,23 @@ def replace_table(df: DataFrame, name: str, path: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def load_lookup_files(spark: SparkSession, files: dict[str, str], folder: str) -> dict[str, DataFrame]:
+    """Load delivered lookup CSV files, given by table name, under ``folder``.
+
+    Each file becomes a Parquet table of its own, typed, with every row kept.
+    Beside it, ``raw/<name>`` keeps the values as delivered, so a load can be
+    audited or repeated.  Both are replaced, never added to.
+    """
+    tables = {}
+    for name, path in files.items():
+        text = read_lookup_text(spark, path)
+        text.write.mode("overwrite").options(**LOOKUP_CSV | {"nullValue": "", "quoteAll": "true"}).csv(f"{folder}/raw/{name}")
+        typed = typed_lookup(text, name)
+        typed.write.mode("overwrite").parquet(f"{folder}/{name}")
+        tables[name] = spark.read.schema(typed.schema).parquet(f"{folder}/{name}")
+    return tables
+
+
 def load_flights_clustered(flights: DataFrame, name: str, path: str) -> DataFrame:
     """Load every flight row into ``name``, rows ordered by Year within each file.
 

@@ -6,8 +6,11 @@ import bz2
 import os
 import tempfile
 
+import pytest
+
+from aerolake.plans.warehouse import load_lookup_files
 from aerolake.schemas import FLIGHT_COLUMNS
-from aerolake.sources.delivered_files import read_flight_files, read_lookup_file
+from aerolake.sources.delivered_files import land_flight_files, read_flight_files, read_lookup_file, read_lookup_text
 
 HEADER = ",".join(FLIGHT_COLUMNS)
 
@@ -86,4 +89,52 @@ def test_files_into_lake(spark):
     lake = ingest_files(spark, [a, b], f"{run}/lake", f"{run}/quarantine")
     assert sorted(r["Year"] for r in lake.collect()) == [2001, 2002, 2002]
     assert sorted(d for d in os.listdir(f"{run}/lake") if d.startswith("Year=")) == ["Year=2001", "Year=2002"]
-    assert spark.read.parquet(f"{run}/quarantine").count() == 1
+    rejected = spark.read.parquet(f"{run}/quarantine").collect()
+    assert [(r["line_no"], r["line"], r["reason"]) for r in rejected] == [(3, std(_row(Distance="x")), "bad_value:Distance")]
+
+
+def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark):
+    # Made-up files of several blocks each.
+    folder = tempfile.mkdtemp(prefix="delivered-")
+    paths = []
+    for name in ("2001_000.csv", "2001_001.csv"):
+        paths.append(os.path.join(folder, name))
+        with open(paths[-1], "w", encoding="latin-1") as fh:
+            fh.writelines(f"{name} é {n}\n" for n in range(1, 20_001))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        lines = land_flight_files(spark, paths, f"{folder}/landed").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(lines) == 40_000
+    assert all(r["line"] == f"{os.path.basename(r['file_name'])} é {r['line_no']}" for r in lines)
+
+
+def test_an_empty_file_is_named(spark):
+    folder = tempfile.mkdtemp(prefix="delivered-")
+    full, empty = (os.path.join(folder, f"{year}_000.csv") for year in (2001, 2002))
+    for path, text in ((full, HEADER), (empty, "")):
+        with open(path, "w", encoding="latin-1") as fh:
+            fh.write(text)
+    with pytest.raises(ValueError, match="2002_000"):
+        land_flight_files(spark, [full, empty], f"{folder}/landed")
+
+
+def test_lookup_values_are_missing_or_unchanged(spark):
+    # Made-up aircraft rows with every kind of odd text.
+    folder = tempfile.mkdtemp(prefix="lookup-")
+    path = os.path.join(folder, "plane-data.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("tailnum,engine_type,manufacturer,year\n")
+        fh.write('N1,None,"two\nlines, ""quoted"" \\",1991\n')
+        fh.write('NA,"None"," é ",1991.0\n"",none,None ,19x\nN4,"",x,\n')
+    rows = read_lookup_file(spark, path, "plane_data").collect()
+    assert [tuple(r) for r in rows] == [
+        ("N1", None, 'two\nlines, "quoted" \\', 1991), (None, None, " é ", 1991), (None, "none", "None ", None), ("N4", None, "x", None),
+    ]
+    for _ in range(2):
+        loaded = load_lookup_files(spark, {"plane_data": path}, f"{folder}/out")["plane_data"]
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, rows))
+    raw = sorted(map(str, read_lookup_text(spark, f"{folder}/out/raw/plane_data").collect()))
+    assert raw == sorted(map(str, read_lookup_text(spark, path).na.fill("").collect()))
