@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aerolake.operators import reports
 from aerolake.operators.fact import build_fact
 from aerolake.operators.staging import register_staging_view, stage_flights, staged_sample
-from aerolake.plans.fact_store import read_fact, read_month_range, write_fact
+from aerolake.plans.fact_store import read_fact, read_month_range, store_fact
 from aerolake.plans.workspace import new_run_dir
 from aerolake.sources.tables import read_airports, read_carriers, read_flights, read_planes
 
@@ -55,11 +55,17 @@ def staged_flights_test_sample(
     return staged_sample(stage_flights(read_flights(spark, tables_dir)), is_test_run)
 
 
+def _stored_fact(spark: SparkSession, tables_dir: str) -> str:
+    """Where the fact over the stored flights and lookups now lies."""
+    path = new_run_dir(spark, "flight_fact")
+    lookups = read_airports(spark, tables_dir), read_carriers(spark, tables_dir), read_planes(spark, tables_dir)
+    store_fact(stage_flights(read_flights(spark, tables_dir)), *lookups, path)
+    return path
+
+
 def build_flight_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the fact, store it partitioned by month, and return the stored rows."""
-    path = new_run_dir(spark, "flight_fact")
-    write_fact(fact_plan(spark, tables_dir), path)
-    return read_fact(spark, path)
+    return read_fact(spark, _stored_fact(spark, tables_dir))
 
 
 def flight_delay_flags(spark: SparkSession, tables_dir: str, threshold: float = 15) -> DataFrame:
@@ -120,6 +126,4 @@ def fact_month_range_slice(
     """
     if city is None:
         city = busiest_origin_city(spark, tables_dir)
-    path = new_run_dir(spark, "flight_fact")
-    write_fact(fact_plan(spark, tables_dir), path)
-    return read_month_range(spark, path, city, first_month, last_month)
+    return read_month_range(spark, _stored_fact(spark, tables_dir), city, first_month, last_month)

@@ -18,13 +18,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.operators.fact import build_fact
 from aerolake.operators.staging import stage_flights
-from aerolake.plans.fact_store import FACT_SCHEMA, overwrite_fact_months, read_fact
+from aerolake.plans.fact_store import FACT_SCHEMA, read_fact, store_fact
 from aerolake.plans.partitions import empty_partitions
 from aerolake.schemas import FACT_PARTITION_COLUMN
 
 
+def flights_to_refresh(lake: DataFrame, first_year: int, last_year: int) -> tuple[DataFrame, DataFrame]:
+    """Flights of the reloaded years, and flights of any year that lack a part of their date.
+
+    The first read only the folders of their years.  Of the other folders, only
+    row groups are read that hold a NULL month or day.
+    """
+    no_year = lake.where(F.col("Year").isNull())
+    no_day = lake.where(F.col("Year").isNotNull() & (F.col("Month").isNull() | F.col("DayofMonth").isNull()))
+    return lake.where(F.col("Year").between(first_year, last_year)), no_year.union(no_day)
+
+
 def refresh_fact_years(
     spark: SparkSession,
     lake: DataFrame,
@@ -36,20 +46,15 @@ def refresh_fact_years(
     last_year: int,
 ) -> DataFrame:
     """Replace the fact months of years first_year..last_year from the lake."""
-    staged = stage_flights(lake)
-    touched = staged.where(F.col("Year").between(first_year, last_year) | F.col("Date").isNull())
-    fact_rows = build_fact(touched, airports, carriers, planes)
-    overwrite_fact_months(fact_rows, fact_path)
-    filled = {
-        r[0]
-        for r in staged.where(F.col("Year").between(first_year, last_year))
-        .select(F.trunc("Date", "month"))
-        .distinct()
-        .collect()
-    }
+    reloaded, dateless = flights_to_refresh(lake, first_year, last_year)
+    reloaded, dateless = stage_flights(reloaded), stage_flights(dateless)
+    in_range = F.coalesce(F.col("Year").between(first_year, last_year), F.lit(False))
+    touched = reloaded.union(dateless.where(~in_range))
+    store_fact(touched, airports, carriers, planes, fact_path, replace_months_only=True)
+    filled = {r[0] for r in reloaded.select(F.trunc("Date", "month")).distinct().collect()}
     every = [dt.date(y, m, 1) for y in range(first_year, last_year + 1) for m in range(1, 13)]
     vanished: list[dt.date | None] = [m for m in every if m not in filled]
-    if staged.where(F.col("Date").isNull()).limit(1).count() == 0:
+    if dateless.isEmpty():
         # No dateless row is left anywhere: the shared NULL month must be empty too.
         vanished.append(None)
     empty_partitions(spark, fact_path, FACT_SCHEMA, FACT_PARTITION_COLUMN, vanished)

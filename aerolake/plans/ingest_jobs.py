@@ -11,10 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import landing_checks, reports
-from aerolake.operators.fact import build_fact
 from aerolake.operators.staging import stage_flights
 from aerolake.plans import lake, raw_zone, warehouse
-from aerolake.plans.fact_store import read_fact, write_fact
+from aerolake.plans.fact_store import read_fact, store_fact
 from aerolake.plans.landed_release import load_release
 from aerolake.plans.workspace import new_run_dir
 from aerolake.sources import manifest
@@ -123,13 +122,8 @@ def landing_to_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame
     """End to end: landed files to lake, stage, fact with lookups, monthly report."""
     run = new_run_dir(spark, "end_to_end")
     flights = lake.ingest_deliveries(_landed(spark, tables_dir), f"{run}/lake", f"{run}/quarantine")
-    fact = build_fact(
-        stage_flights(flights),
-        read_airports(spark, tables_dir),
-        read_carriers(spark, tables_dir),
-        read_planes(spark, tables_dir),
-    )
-    write_fact(fact, f"{run}/fact")
+    lookups = read_airports(spark, tables_dir), read_carriers(spark, tables_dir), read_planes(spark, tables_dir)
+    store_fact(stage_flights(flights), *lookups, f"{run}/fact")
     report = reports.monthly_delay_report(read_fact(spark, f"{run}/fact"))
     report.write.mode("overwrite").parquet(f"{run}/monthly_report")
     return spark.read.parquet(f"{run}/monthly_report")

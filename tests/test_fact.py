@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolake.operators.fact import build_fact
+from aerolake.operators.joins import left_lookup_join
 from aerolake.operators.staging import stage_flights, staged_sample
-from aerolake.plans import fact_jobs
+from aerolake.plans import fact_jobs, fact_store
 from aerolake.plans.fact_store import read_month_range, write_fact
 from aerolake.plans.workspace import new_run_dir
 from aerolake.schemas import FACT_COLUMNS, FLIGHT_SCHEMA, STAGED_COLUMNS
-from aerolake.sources.tables import read_flights
+from aerolake.sources.tables import read_airports, read_carriers, read_flights, read_planes
 from tests.compare import duck_rows
 
 
@@ -82,8 +83,6 @@ def test_fact_columns_and_fanout(spark, small_dir):
 def test_fact_without_broadcast_matches(spark, small_dir):
     """The shuffle-join path (lookups too big to broadcast) gives the same rows."""
     flights = read_flights(spark, small_dir)
-    from aerolake.sources.tables import read_airports, read_carriers, read_planes
-
     args = (stage_flights(flights), read_airports(spark, small_dir), read_carriers(spark, small_dir),
             read_planes(spark, small_dir))
     a = Counter(tuple(r) for r in build_fact(*args).collect())
@@ -115,6 +114,39 @@ def test_stored_layout_and_pruning(spark, small_dir):
     assert Counter(tuple(r) for r in sliced.collect()) == Counter(tuple(r) for r in want.collect())
 
 
+def test_no_shuffle_carries_lookup_text(spark, small_dir):
+    lookups = read_airports(spark, small_dir), read_carriers(spark, small_dir), read_planes(spark, small_dir)
+    staged = stage_flights(read_flights(spark, small_dir))
+    dealt = fact_store._dealt_out(staged, lookups[0])
+    assert dealt.columns == staged.columns and dealt.count() == staged.count()
+    plan = build_fact(dealt, *lookups)._jdf.queryExecution().executedPlan().toString()
+    # Below the one range exchange there is only the scan and the join of city hashes.
+    above, below = plan.split("rangepartitioning", 1)
+    assert above.count("BroadcastHashJoin") == 4 and below.split("BroadcastExchange")[0].count("BroadcastHashJoin") == 1
+
+    whole, first = new_run_dir(spark, "fact_test"), new_run_dir(spark, "fact_test")
+    fact_store.store_fact(staged, *lookups, whole)
+    write_fact(build_fact(staged, *lookups), first)
+    assert Counter(map(tuple, fact_store.read_fact(spark, whole).collect())) == Counter(map(tuple, fact_store.read_fact(spark, first).collect()))
+
+
+def test_a_heavy_key_spreads_over_many_tasks(spark):
+    flights = spark.range(5_000).select("id", F.when(F.col("id") % 10 < 9, F.lit("UNKNOW")).otherwise(F.concat(F.lit("N"), "id")).alias("tail"))
+    planes = spark.createDataFrame([("UNKNOW", 1), ("UNKNOW", 2), ("N9", 3), (None, 4)], "tailnum string, built int")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = left_lookup_join(flights, planes, "tail", "tailnum", broadcast_ok=False, heavy_key_rows=1_000)
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert Counter((r["id"], r["built"]) for r in rows) == Counter(
+        (i, built) for i in range(5_000) for built in ([1, 2] if i % 10 < 9 else [3 if i == 9 else None])
+    )
+    tasks = Counter(r["task"] for r in rows if r["tail"] == "UNKNOW")
+    assert len(tasks) == 8 and max(tasks.values()) < 2 * min(tasks.values())
+
+
 def test_fact_from_catalog_tables(spark, small_dir):
     from aerolake.plans import ingest_jobs
 

@@ -6,6 +6,10 @@ import pytest
 
 from aerolake.__main__ import available_jobs
 from aerolake.plans import fact_jobs, report_jobs
+from aerolake.plans.fact_refresh import flights_to_refresh
+from aerolake.plans.lake import read_flight_lake, write_flight_lake
+from aerolake.plans.workspace import new_run_dir
+from aerolake.sources.tables import read_flights
 
 
 def _plan(df) -> str:
@@ -18,6 +22,16 @@ def test_fact_uses_four_broadcast_joins(spark, small_dir):
     assert "SortMergeJoin" not in plan
 
 
+def test_refresh_reads_only_the_requested_years_in_full(spark, small_dir):
+    path = new_run_dir(spark, "plan_test")
+    write_flight_lake(read_flights(spark, small_dir), path)
+    reloaded, dateless = flights_to_refresh(read_flight_lake(spark, path), 1994, 1999)
+    scans = [line for line in _plan(reloaded).splitlines() + _plan(dateless).splitlines() if "PartitionFilters" in line]
+    years, no_year, no_day = (line.split("PartitionFilters: ")[1] for line in scans)
+    assert ">= 1994" in years and "<= 1999" in years and "isnull(Year" in no_year
+    assert "Or(IsNull(Month),IsNull(DayofMonth))" in no_day.split("PushedFilters: ")[1]
+
+
 def _read_columns(df) -> set[str]:
     text = df._jdf.queryExecution().executedPlan().toString()
     schema = text.split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
