@@ -15,6 +15,7 @@ which need no padding, if that costs less than padding does.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -38,6 +39,10 @@ BUFFER_TOKENS = 1 << 19
 CACHED_WORDS = 600_000
 LONG_TEXT = 1 << 20
 MARKS = b".,;:!?"
+# Vocabularies of bytes write each byte as one character: printable ones as themselves, the others from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+ACCENTED = [c for c in map(chr, range(192, 256)) if c.isalpha()]
 
 
 class WordTokenizer(dict):
@@ -57,16 +62,20 @@ class WordTokenizer(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
         self._plain = all(self._any_ids(f"Ab{m}") == self._word_ids("ab") + self._any_ids(m) for m in ["", *MARKS.decode()])
+        self._plain_accents = self._plain and all(self._any_ids(f"B{c}") == self._accented_ids(f"b{c}") for c in ACCENTED)
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         self.ends_sentence = np.zeros(max([END_OF_DOCUMENT, *vocabulary.values()]) + 1, bool)
         for token, number in vocabulary.items():
             self.ends_sentence[number] = token != "</w>" and token.removesuffix("</w>").strip(".!?") == ""
 
     def _any_ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids if text else [], np.uint32).tobytes()
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids if text else []).tobytes()
 
     def _word_ids(self, word: str) -> bytes:
-        return np.array([token.id for token in self._model.tokenize(word)], np.uint32).tobytes()
+        return array("I", [token.id for token in self._model.tokenize(word)]).tobytes()
+
+    def _accented_ids(self, word: str) -> bytes:
+        return self._word_ids(word.lower().encode().decode("latin-1").translate(BYTE_LETTERS))
 
     def __missing__(self, word: bytes) -> bytes:
         if self._plain and len(word) > 1 and word[-1] in MARKS and word[:-1].decode().isalpha():
@@ -74,7 +83,9 @@ class WordTokenizer(dict):
         elif self._plain and word.isalpha():  # for bytes, letters are A-Z and a-z
             ids = self._word_ids(word.decode()) if word.islower() else self[word.lower()]
         else:
-            ids = self._any_ids(word.decode())
+            text = word.decode()
+            accented = self._plain_accents and text.isalpha() and max(text) <= ACCENTED[-1]
+            ids = self._accented_ids(text) if accented else self._any_ids(text)
         self[word] = ids
         return ids
 
