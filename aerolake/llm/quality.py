@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.llm.tables import stored
 from aerolake.llm.word_hashing import mix, sequence_hashes, small_batches, word_hashes
 
 FEATURE_BITS = 20
@@ -88,7 +89,8 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_rows: int =
         weights = learn_weights([(features, values, label) for _, label, features, values in seen])
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()])], ["weights"])
 
-    learnt = examples.coalesce(1).mapInArrow(learn, "weights binary").collect()  # one row at most
+    # Stored first, so that the one task that learns reads the examples and not the corpus.
+    learnt = stored(examples, "quality").coalesce(1).mapInArrow(learn, "weights binary").collect()  # one row at most
     return np.frombuffer(learnt[0][0], np.float32) if learnt else np.zeros(1 << FEATURE_BITS, np.float32)
 
 
