@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.operators import clocks, delay_factors, sequences, sketches
+from aerolake.operators import clocks, delay_factors, sequences, sketches, timetable
 from aerolake.sources.tables import read_flights
 
 
@@ -114,3 +114,8 @@ def airport_clock_offsets(spark: SparkSession, tables_dir: str, hub: str | None
 def airborne_flights_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights under way at each full hour, all airports on the hub's clock."""
     return clocks.airborne_by_hour(read_flights(spark, tables_dir), airport_clock_offsets(spark, tables_dir))
+
+
+def rebuild_timetable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which flight was scheduled on which weekday, at what times and over which period."""
+    return timetable.timetable(read_flights(spark, tables_dir))

@@ -10,13 +10,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.operators import landing_checks, reports
+from aerolake.operators import landing_checks, report_history, reports
 from aerolake.operators.staging import stage_flights
 from aerolake.plans import lake, raw_zone, warehouse
 from aerolake.plans.fact_store import read_fact, store_fact
 from aerolake.plans.landed_release import load_release
-from aerolake.plans.workspace import new_run_dir
-from aerolake.sources import manifest
+from aerolake.plans.workspace import cut_lineage, new_run_dir
+from aerolake.sources import landing, manifest
 from aerolake.sources.tables import (
     read_airports,
     read_carriers,
@@ -43,6 +43,23 @@ def ingest_flight_year_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.ingest_deliveries(_landed(spark, tables_dir), f"{run}/lake", f"{run}/quarantine")
 
 
+def recover_misfiled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the lake, then add flights that were delivered in another year's file."""
+    run = new_run_dir(spark, "recovery")
+    lines = _landed(spark, tables_dir)
+    parsed = lake.parse_once(lines, f"{run}/parsed", lake.latest_headers(lines))
+    lake.write_flight_lake(landing.accepted_rows(parsed), f"{run}/lake")
+    return lake.recover_misfiled(parsed, f"{run}/lake")
+
+
+def monthly_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly figures after each delivery that touched them."""
+    lines = _landed(spark, tables_dir)
+    deliveries = cut_lineage(landing.header_table(lines))
+    parsed = lake.parse_once(lines, f"{new_run_dir(spark, 'history')}/parsed", deliveries)
+    return report_history.monthly_report_history(parsed, deliveries)
+
+
 def raw_csv_zone_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the untyped field values beside the lake, as bzip2 CSV per year."""
     run = new_run_dir(spark, "raw_zone")

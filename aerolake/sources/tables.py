@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def typed_flights(df: DataFrame) -> DataFrame:
     """The 29 flight columns in record order, cast to their declared types."""
-    return df.select([F.col(n).cast(t).alias(n) for n, t in FLIGHT_FIELDS])
+    return df.selectExpr(*[f"cast({n} as {t.simpleString()}) as {n}" for n, t in FLIGHT_FIELDS])
 
 
 def read_flights(spark: SparkSession, tables_dir: str) -> DataFrame:

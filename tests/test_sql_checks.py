@@ -74,6 +74,7 @@ JOBS = {
     "carrier_delay_vs_expected": analysis_jobs.carrier_delay_vs_expected,
     "delay_factor_strength": analysis_jobs.delay_factor_strength,
     "tail_utilization_gaps": analysis_jobs.tail_utilization_gaps,
+    "rebuild_timetable": analysis_jobs.rebuild_timetable,
 }
 
 CHECKS = load_sql_checks()
