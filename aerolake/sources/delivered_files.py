@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolake.operators.joins import fits_broadcast
-from aerolake.plans.workspace import new_run_dir
+from aerolake.plans.workspace import cut_lineage, new_run_dir
 from aerolake.schemas import LOOKUP_FIELDS
-from aerolake.sources.landing import MISSING_TOKENS, NAMED_FILES, NUMBER_PATTERN, check_headers, parse_flight_lines
+from aerolake.sources.landing import MISSING_TOKENS, NAMED_FILES, NUMBER_PATTERN, check_headers, header_table, parse_flight_lines
 
 # RFC 4180 quoting; values keep their spaces, and none is missing to the reader itself.
 LOOKUP_CSV = {
@@ -73,8 +73,9 @@ def read_flight_files(
 ) -> DataFrame:
     """Every data line of delivered yearly files, typed, with its outcome as ``parse_flight_lines`` gives it."""
     lines = land_flight_files(spark, paths, new_run_dir(spark, "landed_files"), encoding)
-    check_headers(lines)
-    return parse_flight_lines(lines, missing_tokens)
+    headers = cut_lineage(header_table(lines))
+    check_headers(lines, headers)
+    return parse_flight_lines(lines, missing_tokens, headers)
 
 
 def read_lookup_text(spark: SparkSession, path: str) -> DataFrame:
