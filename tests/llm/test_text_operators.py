@@ -55,6 +55,36 @@ def test_near_duplicates(docs, empty):
     assert {r["doc_id"]: r["n_shingles"] for r in rows if r["doc_id"] in (4, 5, 6, 7)} == {4: 0, 5: 0, 6: 0, 7: 1}
 
 
+def test_near_duplicates_equal_all_pairs(spark):
+    # Chains of copies that drift apart, so that components hold pairs which are not linked.
+    rng, texts = random.Random(11), []
+    for family in range(12):
+        words = sentence(100 + family, 60).split()
+        for _ in range(12):
+            words = [*words]
+            for _ in range(rng.choice([0, 1, 2, 4])):
+                words[rng.randrange(len(words))] = f"new{rng.random()}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    sets = [{tuple(words_of(t)[i : i + 5]) for i in range(56)} for t in texts]
+    root = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(root))
+
+
+@pytest.mark.parametrize("turned", [False, True])
+def test_rows_that_share_an_id_keep_their_texts(spark, turned):
+    near = sentence(3, 60)
+    rows = [(1, sentence(2, 60)), (1, near), (2, f"{near} more")]
+    found = near_duplicate_groups(spark.createDataFrame(rows[::-1] if turned else rows, "doc_id long, text string").coalesce(1))
+    assert {(r["doc_id"], r["component_id"]) for r in found.collect()} == {(1, 1), (2, 1)}
+
+
 def test_lines_within_one_edit_go(spark, docs, empty):
     first = "the quick brown fox jumps over the lazy dog again today"
     words = first.split()
