@@ -138,14 +138,15 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
-    """Return (doc_id, n_shingles, component_id, kept) for every row of ``documents``.
+    """Return (doc_id, n_shingles, component_id, kept, version) for every row of ``documents``.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  ``component_id``
     is the smallest doc_id reachable through links, and ``kept`` marks that
     document.  NULL and empty texts, and texts of white space, have no shingles
     and link with nothing.  Rows without a doc_id are returned with a NULL
     component and are kept.  Repeated rows are repeated in the result.  Rows
-    that share a doc_id but not a text are compared each with its own text.
+    that share a doc_id but not a text are compared each with its own text;
+    ``version``, the xxhash64 of the text, tells them apart.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.withColumn("version", F.xxhash64("text"))
@@ -193,7 +194,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         .select(*same_set, F.coalesce("root", "node")["doc_id"].alias("component"))
     )
     return (
-        signed.select("doc_id", *same_set).join(found, same_set, "left")
-        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
-        .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
+        signed.select("doc_id", "version", *same_set).join(found, same_set, "left")
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"), "version")
+        .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)).alias("kept"), "version")
     )

@@ -45,7 +45,8 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
             ids, vectors = matrix(batch.column("rows")[row], "vector")
-            pivots = vectors[:PIVOTS] / np.linalg.norm(vectors[:PIVOTS], axis=1)[:, None]
+            pivots = vectors[:PIVOTS] / np.abs(vectors[:PIVOTS]).max(axis=1, keepdims=True)
+            pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
             order = pivot_order(vectors, pivots)
             by_pivot = np.argsort(order.ravel(), kind="stable")
             begins = np.searchsorted(order.ravel()[by_pivot], np.arange(len(pivots) + 1))
@@ -100,8 +101,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 20) -
         .select(F.size("embedding").alias("size"), F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
         .dropDuplicates(["vec_id"])
     )
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    shards = in_blocks(sized(vectors).withColumn("length", F.round(F.log2(norm)).cast("int")), ["size", "length"], SHARD_ROWS, "shard")
+    # Squares of very large or small components leave the range of doubles, so the largest one is taken out first.
+    scaled = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (x / F.col("largest")) * (x / F.col("largest")))
+    lengths = (
+        sized(vectors).withColumn("largest", F.array_max(F.transform("vector", F.abs)))
+        .withColumn("length", F.round(F.log2("largest") + F.log2(scaled) / 2).cast("int"))
+        .drop("largest")
+    )
+    shards = in_blocks(lengths, ["size", "length"], SHARD_ROWS, "shard")
     parts = "ids binary, vectors binary, pivots binary, posted binary, begins binary"
     index = stored(shards.repartition("size", "length", "shard").mapInArrow(_indexed, f"size int, length int, shard long, {parts}"), "permutation_index")
     index = index.withColumn("shard", F.struct("length", "shard"))

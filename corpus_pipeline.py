@@ -39,8 +39,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return _without(docs, near_duplicate_groups(docs).where("not kept").select("doc_id"))
+    """One document of each group of near copies, and one row of those that repeat its id and text.
+
+    Rows without a doc_id stay as they are.
+    """
+    rows = near_duplicate_groups(docs).where("doc_id is not null").groupBy(F.col("doc_id").alias("__doc"), F.col("version").alias("__version"))
+    found = stored(rows.agg(F.first("kept").alias("__kept"), F.count("*").alias("__times")).where("not __kept or __times > 1"), "pipeline")
+    same = (F.col("doc_id") == F.col("__doc")) & (F.xxhash64(F.col("text").cast("string")) == F.col("__version"))
+    repeated = docs.join(small_side(found.where("__kept")), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(small_side(found), same, "left_anti").unionByName(repeated)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -45,6 +45,12 @@ def test_nearest_vectors(spark, vectors):
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), table).count() == 0
 
 
+def test_nearest_vectors_of_any_length(spark):
+    table = spark.createDataFrame([(i, [x, -x / 2]) for i, x in enumerate([1.0, 1e170, 3.0, 1e-170])], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [1, 2, 3] and [r["score"] for r in found] == pytest.approx([1.25e170, 3.75, 1.25e-170], abs=0)
+
+
 def test_vector_duplicates(spark, vectors):
     table, rows = vectors
     found = {r["vec_id"]: r for r in near_duplicate_vectors(table).collect()}
@@ -80,6 +86,14 @@ def test_pipeline_stages(spark, small_dir):
     assert 0 < pieces.count() and {r["doc_id"] for r in pieces.select("doc_id").collect()} <= known
 
 
+def test_one_row_of_repeated_documents_stays(spark):
+    near, other = sentence(1, 60), sentence(2, 60)
+    rows = [(0, near), (0, near), (1, f"{near} more"), (1, other), (None, near), (None, near), (2, None), (2, None), (3, None)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    wanted = [(0, near), (1, other), (None, near), (None, near), (2, None), (3, None)]
+    assert sorted(map(str, left)) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in wanted)
+
+
 def test_a_source_of_one_long_document_stays_in_the_mix(spark):
     rows = [(i, "a" if i < 10 else "b", sentence(i, 100)) for i in range(20)] + [(20, "c", sentence(20, 2000))]
     mixed = corpus_pipeline.mix_to_weights(spark, spark.createDataFrame(rows, "doc_id long, source string, text string"), "")
