@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from aerolake.llm.permutation_search import nearest_vectors
 from aerolake.llm.url_filter import judge_urls
+from aerolake.llm.vector_blocks import search_every_pair
 from aerolake.llm.vector_duplicates import near_duplicate_vectors
 from tests.llm.odd_texts import odd_documents, sentence
 
@@ -45,6 +47,20 @@ def test_nearest_vectors(spark, vectors):
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), table).count() == 0
 
 
+def test_search_holds_one_pair_at_a_time(spark):
+    shards = spark.createDataFrame([(1, s, s * 10) for s in range(5)], "size int, shard int, index int").coalesce(1)
+    blocks = spark.createDataFrame([(1, b, b * 10) for b in range(4)], "size int, block int, rows int").coalesce(1)
+
+    def search(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([batch.num_rows]), batch.column("index").slice(0, 1), batch.column("rows").slice(0, 1)], ["held", "index", "rows"]
+            )
+
+    found = search_every_pair(shards, blocks, ["size"], search, "held long, index int, rows int").collect()
+    assert sorted(map(tuple, found)) == [(1, s * 10, b * 10) for s in range(5) for b in range(4)]
+
+
 def test_nearest_vectors_of_any_length(spark):
     table = spark.createDataFrame([(i, [x, -x / 2]) for i, x in enumerate([1.0, 1e170, 3.0, 1e-170])], "vec_id long, embedding array<double>")
     found = nearest_vectors(table, table.where("vec_id = 0")).orderBy("rank").collect()
