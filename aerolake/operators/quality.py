@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.columns import safe_flight_date, valid_date
 from aerolake.operators.joins import fits_broadcast
+from aerolake.operators.repeats import distinct_with_copies
 from aerolake.schemas import CAUSE_COLUMNS, FLIGHT_COLUMNS, LOOKUP_KEYS
 
 # Mean Earth radius in miles, for great-circle distances.
@@ -38,11 +39,6 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
-def distinct_with_copies(flights: DataFrame) -> DataFrame:
-    """One row per distinct flight row (NULL equal to NULL), with its copy count."""
-    return flights.groupBy(*FLIGHT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-
-
 def conflicting_records(flights: DataFrame) -> DataFrame:
     """Flight identities recorded with two or more distinct rows."""
     distinct = distinct_with_copies(flights)

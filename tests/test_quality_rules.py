@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from aerolake.operators import quality, reports
+from aerolake.operators.repeats import distinct_with_copies
 from aerolake.schemas import FLIGHT_SCHEMA
 from aerolake.sources.tables import read_flights
 
@@ -54,3 +55,16 @@ def test_copies_sum_to_rows(spark, odd_dir):
     d = quality.distinct_with_copies(flights)
     assert d.agg(F.sum("copies")).collect()[0][0] == flights.count()
     assert d.count() == flights.distinct().count()
+
+
+def test_only_repeated_rows_are_moved(spark):
+    """Rows that occur once keep their order; zeros of either sign are equal, and a value in another column is not."""
+    rows = [_flight(FlightNum=i, DepDelay=-0.0) for i in range(100)]
+    rows += [_flight(FlightNum=200, DepDelay=z) for z in (0.0, -0.0)]
+    rows += [_flight(FlightNum=300, ArrDelay=5.0), _flight(FlightNum=300, DepDelay=5.0)]
+    flights = spark.createDataFrame(rows, FLIGHT_SCHEMA).coalesce(1)
+    found = quality.distinct_with_copies(flights).collect()
+    assert [r["FlightNum"] for r in found][:100] == list(range(100))
+    assert {str(r["DepDelay"]) for r in found} == {"0.0", "5.0", "None"}
+    assert sorted((r["FlightNum"], r["copies"]) for r in found)[100:] == [(200, 2), (300, 1), (300, 1)]
+    assert sorted(map(str, distinct_with_copies(flights, max_hashes=0).collect())) == sorted(map(str, found))
