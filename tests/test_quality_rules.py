@@ -68,3 +68,11 @@ def test_only_repeated_rows_are_moved(spark):
     assert {str(r["DepDelay"]) for r in found} == {"0.0", "5.0", "None"}
     assert sorted((r["FlightNum"], r["copies"]) for r in found)[100:] == [(200, 2), (300, 1), (300, 1)]
     assert sorted(map(str, distinct_with_copies(flights, max_hashes=0).collect())) == sorted(map(str, found))
+
+
+def test_conflicts_count_repeats_once(spark):
+    """Versions are different rows; a repeat adds to the rows only."""
+    rows = [_flight(FlightNum=1), _flight(FlightNum=1), _flight(FlightNum=2, ArrDelay=5.0), _flight(FlightNum=2, DepDelay=5.0)]
+    rows += [_flight(FlightNum=3), _flight(FlightNum=3), _flight(FlightNum=3, Dest="CCC")]
+    found = quality.conflicting_records(spark.createDataFrame(rows, FLIGHT_SCHEMA)).orderBy("FlightNum").collect()
+    assert [(r["FlightNum"], r["versions"], r["rows"], r["dests"]) for r in found] == [(2, 2, 2, 1), (3, 2, 3, 2)]
