@@ -7,7 +7,7 @@ import datetime as dt
 import pandas as pd
 
 from aerolake.operators import sequences
-from aerolake.schemas import FLIGHT_COLUMNS
+from aerolake.schemas import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from aerolake.sources.tables import read_flights
 
 
@@ -79,3 +79,23 @@ def test_top_routes_keep_ties(spark, medium_dir):
         assert all(r["legs"] >= 2 and r["rank"] <= 3 for r in rows)
         for r in rows:
             assert r["rank"] == 1 + sum(1 for o in rows if o["avg_arr_delay"] > r["avg_arr_delay"])
+
+
+def _legs(spark, legs):
+    """Flights of one day from (tail, scheduled departure, origin, destination, departure delay, arrival delay)."""
+    names = ["TailNum", "CRSDepTime", "Origin", "Dest", "DepDelay", "ArrDelay"]
+    day = {"Year": 2004, "Month": 3, "DayofMonth": 1, "Cancelled": 0}
+    rows = [tuple({**day, **dict(zip(names, leg))}.get(f.name) for f in FLIGHT_SCHEMA.fields) for leg in legs]
+    return spark.createDataFrame(rows, FLIGHT_SCHEMA)
+
+
+# N1 has a repeated leg; N2 has two different legs at one departure time.
+LEGS = [
+    ("N1", 800, "AAA", "BBB", 0.0, 20.0), ("N1", 800, "AAA", "BBB", 0.0, 20.0), ("N1", 1000, "BBB", "CCC", 15.0, 30.0),
+    ("N2", 800, "AAA", "BBB", None, 20.0), ("N2", 800, "AAA", "BBB", 20.0, None), ("N2", 1000, "BBB", "CCC", 15.0, 30.0),
+]
+
+
+def test_rotation_takes_a_repeated_leg_once(spark):
+    found = sequences.tail_rotation(_legs(spark, LEGS)).drop("date").collect()
+    assert list(map(tuple, found)) == [("N1", 2, 0, "AAA", "CCC")]
