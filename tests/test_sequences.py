@@ -99,3 +99,8 @@ LEGS = [
 def test_rotation_takes_a_repeated_leg_once(spark):
     found = sequences.tail_rotation(_legs(spark, LEGS)).drop("date").collect()
     assert list(map(tuple, found)) == [("N1", 2, 0, "AAA", "CCC")]
+
+
+def test_late_chain_takes_a_repeated_leg_once(spark):
+    found = sequences.late_chains(_legs(spark, LEGS)).drop("date").collect()
+    assert list(map(tuple, found)) == [("N1", 2, 2, 2)]
