@@ -104,3 +104,8 @@ def test_rotation_takes_a_repeated_leg_once(spark):
 def test_late_chain_takes_a_repeated_leg_once(spark):
     found = sequences.late_chains(_legs(spark, LEGS)).drop("date").collect()
     assert list(map(tuple, found)) == [("N1", 2, 2, 2)]
+
+
+def test_turnaround_takes_a_repeated_leg_once(spark):
+    found = sequences.turnaround_recovery(_legs(spark, LEGS)).collect()
+    assert list(map(tuple, found)) == [("BBB", 1, 20.0, 15.0, 0.25)]
