@@ -67,9 +67,9 @@ def monthly_report(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def run_daily_airport_counts(
-    spark: SparkSession, flights_dir: str, output_dir: str, checkpoint_dir: str
+    spark: SparkSession, flights_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int = 1
 ) -> None:
-    _run_updates(daily_airport_counts(flight_stream(spark, flights_dir)), output_dir, checkpoint_dir)
+    _run_updates(daily_airport_counts(flight_stream(spark, flights_dir, files_per_batch)), output_dir, checkpoint_dir)
 
 
 def daily_airport_report(spark: SparkSession, output_dir: str) -> DataFrame:
