@@ -56,8 +56,10 @@ def _run_updates(agg: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
     query.awaitTermination()
 
 
-def run_monthly_report(spark: SparkSession, flights_dir: str, output_dir: str, checkpoint_dir: str) -> None:
-    _run_updates(monthly_counts(flight_stream(spark, flights_dir)), output_dir, checkpoint_dir)
+def run_monthly_report(
+    spark: SparkSession, flights_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+) -> None:
+    _run_updates(monthly_counts(flight_stream(spark, flights_dir, files_per_batch)), output_dir, checkpoint_dir)
 
 
 def monthly_report(spark: SparkSession, output_dir: str) -> DataFrame:
