@@ -109,3 +109,10 @@ def test_late_chain_takes_a_repeated_leg_once(spark):
 def test_turnaround_takes_a_repeated_leg_once(spark):
     found = sequences.turnaround_recovery(_legs(spark, LEGS)).collect()
     assert list(map(tuple, found)) == [("BBB", 1, 20.0, 15.0, 0.25)]
+
+
+def test_legs_of_an_aircraft_day_are_sorted_once(spark, small_dir):
+    """Each sort holds all rows of its task, on top of those of the sorts before it."""
+    chains = sequences.late_chains(read_flights(spark, small_dir))
+    plan = chains._jdf.queryExecution().executedPlan().toString()
+    assert sum("Sort [TailNum" in line for line in plan.splitlines()) == 1
