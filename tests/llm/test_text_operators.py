@@ -125,6 +125,21 @@ def test_lines_meet_beyond_the_earliest_of_a_run(spark):
     assert [(r["doc_id"], r["lines"]) for r in gone] == [(2, [0])]
 
 
+def test_only_lines_that_may_be_near_are_compared(spark, monkeypatch):
+    # Most lines share runs of words with others, but none is near another.
+    rng, texts, store = random.Random(11), [], line_dedup.stored
+    rows = [(i, "\n".join(" ".join(f"word{rng.randrange(40)}" for _ in range(50)) for _ in range(10))) for i in range(100)]
+
+    def stored(df, job):
+        found = store(df, job)
+        texts.append(found.count() if "words" in df.columns else 0)
+        return found
+
+    monkeypatch.setattr(line_dedup, "stored", stored)
+    assert line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert sum(texts) < 100
+
+
 def test_mix_meets_targets(docs, empty):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == docs.count() and mixing.mix_sources(empty).count() == 0
