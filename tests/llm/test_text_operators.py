@@ -140,6 +140,27 @@ def test_only_lines_that_may_be_near_are_compared(spark, monkeypatch):
     assert sum(texts) < 100
 
 
+def test_pages_of_one_template_are_hardly_compared(spark, monkeypatch):
+    # Any two of these made-up pages differ in more than the 10 words that near ones may.
+    rng, pairs, store = random.Random(13), [], line_dedup.stored
+    page = [f"word{i}" for i in range(200)]
+    rows = []
+    for i in range(60):
+        changed = set(rng.sample(range(200), 12))
+        rows.append((i, " ".join(f"own{i}x{k}" if k in changed else word for k, word in enumerate(page))))
+    rows.append((60, " ".join(rows[30][1].split()[5:])))  # near one page that is not the first
+
+    def stored(df, job):
+        found = store(df, job)
+        pairs.append(found.count() if df.columns == ["place", "earlier"] else 0)
+        return found
+
+    monkeypatch.setattr(line_dedup, "stored", stored)
+    gone = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["lines"]) for r in gone] == [(60, [0])]
+    assert 0 < sum(pairs) < 100
+
+
 def test_mix_meets_targets(docs, empty):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == docs.count() and mixing.mix_sources(empty).count() == 0
