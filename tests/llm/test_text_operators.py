@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -16,7 +17,7 @@ from aerolake.llm import language_model, licenses, line_dedup, mixing, packing,
 from aerolake.llm.language_model import score_texts
 from aerolake.llm.near_duplicates import near_duplicate_groups
 from aerolake.llm.ngram_trie import PairTrie
-from aerolake.llm.word_hashing import word_hashes
+from aerolake.llm.word_hashing import small_batches, word_hashes
 from tests.llm.odd_texts import SCHEMA, odd_documents, sentence
 
 
@@ -45,6 +46,15 @@ def test_equal_words_have_equal_hashes():
     assert all(len(v) == 1 for v in seen.values()) and len(set.union(*seen.values())) == len(seen)
 
 
+def test_hashing_many_texts_takes_little_memory():
+    batch = pa.record_batch({"text": pa.array(["some words of a text " * 200] * 2000)})
+    tracemalloc.start()
+    words = sum(len(word_hashes(part.column("text"))[0]) for part in small_batches([batch], "text"))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words == 2_000_000 and most < 20_000_000
+
+
 def test_near_duplicates(docs, empty):
     rows = near_duplicate_groups(docs).collect()
     assert len(rows) == docs.count() and near_duplicate_groups(empty).count() == 0
